@@ -23,6 +23,8 @@ MIXED = "Mixed"
 VALIDATION_KEY = ["Season", "Session"]
 SESSION_KEY = ["Season", "RaceName", "Session"]
 STINT_KEY = ["Season", "RaceName", "Session", "Driver", "Stint"]
+# Fields that order laps sharing a lap number and lap time within a stint.
+STINT_TIE_BREAK = ["Sector1Sec", "Sector2Sec", "Sector3Sec", "Team", "Compound", "Position", "TrackStatus"]
 
 _TIME_COLUMNS = {
     "LapTimeSec": "LapTime",
@@ -96,11 +98,13 @@ def validate(raw_sec: DataFrame, q: float = CUTOFF_QUANTILE, approximate: bool =
 def with_lap_in_stint(validated: DataFrame) -> DataFrame:
     """LapInStint: 1-based position of a race lap among surviving laps of its stint.
 
-    Ordered by LapNumber (NULL last); qualifying laps and laps without a stint
-    get NULL. Each window partition is one driver's stint, so no partition
-    grows with the field or the session.
+    Ordered by LapNumber (NULL last); rows sharing a lap number are ordered by
+    their lap time and then their other fields, so reruns number them alike.
+    Qualifying laps and laps without a stint get NULL. Each window partition
+    is one driver's stint, so no partition grows with the field or the session.
     """
-    order = Window.partitionBy(*STINT_KEY).orderBy(F.col("LapNumber").asc_nulls_last())
+    keys = ["LapNumber", "LapTimeSec"] + [c for c in STINT_TIE_BREAK if c in validated.columns]
+    order = Window.partitionBy(*STINT_KEY).orderBy(*[F.col(k).asc_nulls_last() for k in keys])
     counted = (F.col("Session") == RACE) & F.col("Stint").isNotNull()
     return validated.withColumn(
         "LapInStint", F.when(counted, F.row_number().over(order)).cast("int")

@@ -128,11 +128,16 @@ def kmeans_starts(
     finally:
         table.unpersist()
     runs = [s for s, _ in fitted]
-    full = [r for r in runs if r.groups == k] or runs
-    best = min(full, key=lambda r: (r.cost, r.start))
+    best = best_start(runs, k)
     return runs, fitted[best.start][1]
 
 
+def best_start(runs: list[Start], k: int) -> Start:
+    """Lowest cost among starts that kept k non-empty groups (any start if none did)."""
+    full = [r for r in runs if r.groups == k] or runs
+    return min(full, key=lambda r: (r.cost, r.start))
+
+
 def _nearest(centres: list[list[float]]) -> Column:
     """Index of the nearest centre (squared Euclidean), ties to the lowest index."""
     cands = []
@@ -204,6 +209,7 @@ class Clustering:
     assignments: DataFrame  # Driver, ClusterId, ClusterLabel
     centroids: DataFrame  # ClusterId, ClusterLabel, Members, centroid columns, ClusterScore
     starts: list[Start]
+    chosen: int | None  # index of the start kept, None without a fit
 
 
 _CENTROID_NAMES = {
@@ -220,9 +226,10 @@ def cluster_drivers(z: DataFrame, starts: int = STARTS, first_seed: int = FIRST_
     k = min(MAX_K, n)
     if k >= 2:
         runs, centres = kmeans_starts(z, k, starts=starts, first_seed=first_seed)
+        chosen = best_start(runs, k).start
         grouped = polish(z, centres)
     else:
-        runs = []
+        runs, chosen = [], None
         grouped = z.withColumn("_g", F.lit(0))
     named = name_groups(grouped, "_g")
     assignments = grouped.join(F.broadcast(named.select("_g", "ClusterId", "ClusterLabel")), "_g").select(
@@ -235,7 +242,7 @@ def cluster_drivers(z: DataFrame, starts: int = STARTS, first_seed: int = FIRST_
         *[F.col(f"_c_{c}").alias(_CENTROID_NAMES[c]) for c in Z_FEATURES],
         "ClusterScore",
     )
-    return Clustering(assignments, centroids, runs)
+    return Clustering(assignments, centroids, runs, chosen)
 
 
 def fixed_group_labels(z: DataFrame, groups: DataFrame, group_col: str) -> DataFrame:

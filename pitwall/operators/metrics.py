@@ -125,6 +125,15 @@ def teammate_delta(pace: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .join(teams, [*by, "Team"], "left")
         .withColumn("DeltaToTeamAvg", delta)
         .withColumn("TeamMateDelta", F.col("DeltaToTeamAvg"))
+        .select(
+            *by,
+            "Driver",
+            "Team",
+            "AvgNormalizedPace",
+            "TeamAvgNormalizedPace",
+            "DeltaToTeamAvg",
+            "TeamMateDelta",
+        )
     )
 
 
