@@ -2,9 +2,9 @@
 
 The feed carries lap and sector times as text such as ``0 days 00:01:37.284000``
 or a bare ``00:01:37.284``. The conversion stays inside Spark's generated code:
-one regular expression decides whether the text is well formed and extracts the
-parts, the parts are summed as exact integer microseconds, and a single
-division by 1e6 yields the double nearest to the exact decimal value.
+one regular expression decides whether the text is well formed, the parts are
+summed as exact integer microseconds, and a single division by 1e6 yields the
+double nearest to the exact decimal value.
 """
 
 from __future__ import annotations
@@ -16,22 +16,27 @@ from pyspark.sql import functions as F
 DURATION_PATTERN = r"^(?:(\d+) days )?(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?$"
 
 
-def _part(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, DURATION_PATTERN, group)
-
-
 def duration_seconds(text: Column | str) -> Column:
-    """Seconds of a duration text; NULL for NULL, empty, ``NaT`` or any other form."""
+    """Seconds of a duration text; NULL for NULL, empty, ``NaT`` or any other form.
+
+    One regular-expression match validates the whole text; the fields are
+    then cut at fixed offsets of the clock part, which is cheaper than one
+    regular-expression extraction per field.
+    """
     c = F.col(text) if isinstance(text, str) else text
-    days = F.coalesce(_part(c, 1).try_cast("bigint"), F.lit(0).cast("bigint"))
-    clock = (
-        _part(c, 2).cast("bigint") * 3600
-        + _part(c, 3).cast("bigint") * 60
-        + _part(c, 4).cast("bigint")
+    has_days = F.instr(c, " days ") > 0
+    days = F.when(has_days, F.substring_index(c, " days ", 1).try_cast("bigint")).otherwise(
+        F.lit(0).cast("bigint")
+    )
+    clock = F.when(has_days, F.substring_index(c, " days ", -1)).otherwise(c)
+    seconds = (
+        F.substring(clock, 1, 2).cast("bigint") * 3600
+        + F.substring(clock, 4, 2).cast("bigint") * 60
+        + F.substring(clock, 7, 2).cast("bigint")
     )
-    micros_frac = F.rpad(_part(c, 5), 6, "0").cast("bigint")
+    micros_frac = F.rpad(F.substring(clock, 10, 6), 6, "0").cast("bigint")
     micros = F.try_add(
         F.try_multiply(days, F.lit(86_400_000_000)),
-        clock * 1_000_000 + micros_frac,
+        seconds * 1_000_000 + micros_frac,
     )
     return F.when(c.rlike(DURATION_PATTERN), micros.cast("double") / F.lit(1e6))

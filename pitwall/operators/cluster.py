@@ -36,7 +36,8 @@ MAX_K = 4
 STARTS = 20
 FIRST_SEED = 42
 MAX_ITER = 100
-FIT_PARTITIONS = 8
+# Rows of the feature table per k-means partition.
+FIT_ROWS_PER_PARTITION = 50_000
 MAX_POLISH_STEPS = 200
 
 
@@ -109,10 +110,16 @@ def kmeans_starts(
     starts: int = STARTS,
     first_seed: int = FIRST_SEED,
     max_iter: int = MAX_ITER,
-    partitions: int = FIT_PARTITIONS,
-    parallelism: int = 4,
+    rows: int | None = None,
+    parallelism: int = 8,
 ) -> tuple[list[Start], list[list[float]] | None]:
-    """Fit k-means once per seed; return every start and the best start's centres."""
+    """Fit k-means once per seed; return every start and the best start's centres.
+
+    The starts are independent Spark ML fits over one cached table, submitted
+    from a few driver threads at once so their small jobs overlap.
+    """
+    rows = z.count() if rows is None else rows
+    partitions = max(1, -(-rows // FIT_ROWS_PER_PARTITION))
     table = _fit_table(z, partitions)
     try:
         def fit(i: int):
@@ -225,7 +232,7 @@ def cluster_drivers(z: DataFrame, starts: int = STARTS, first_seed: int = FIRST_
     n = z.count()
     k = min(MAX_K, n)
     if k >= 2:
-        runs, centres = kmeans_starts(z, k, starts=starts, first_seed=first_seed)
+        runs, centres = kmeans_starts(z, k, starts=starts, first_seed=first_seed, rows=n)
         chosen = best_start(runs, k).start
         grouped = polish(z, centres)
     else:

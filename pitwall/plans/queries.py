@@ -411,7 +411,7 @@ def _incremental(spark: SparkSession, folder: str, name: str, **keep) -> Increme
     job = IncrementalLapJob(
         spark, t.calendar, t.track_types, StreamLayout(run_folder(spark, name)), **keep
     )
-    job.run(table_path(folder, "session_laps"))
+    job.run(folder, file_pattern=table_path("", "session_laps").lstrip("/"))
     return job
 
 

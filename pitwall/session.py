@@ -27,13 +27,18 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and continue from the stored copy.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet below the shared folder and continue from the stored copy.
 
-    Used where one result feeds several later steps: it is computed once, and
-    a lost executor re-reads the stored copy instead of replaying the lineage.
+    Used where one result feeds several later steps: it is computed once (a
+    plain write, no second pass as with an RDD checkpoint), later readers get
+    column pruning and filter pushdown on it, and a lost executor re-reads
+    the stored copy instead of replaying the lineage.
     """
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

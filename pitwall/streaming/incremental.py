@@ -74,12 +74,17 @@ def read_landed(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     return spark.read.schema(schemas.FEED).parquet(f"{layout.landed}/*")
 
 
-def feed_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """The landed feed at ``source`` (a folder or file pattern) as a stream, declared schema."""
-    reader = spark.readStream.schema(schemas.FEED)
+def feed_stream(
+    spark: SparkSession,
+    folder: str,
+    file_pattern: str = "*.parquet",
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Feed files landing in ``folder`` (names matching ``file_pattern``) as a stream."""
+    reader = spark.readStream.schema(schemas.FEED).option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+    return reader.parquet(folder)
 
 
 @dataclass
@@ -119,10 +124,12 @@ class IncrementalLapJob:
             if self.keep_driver_pace:
                 io.write_parquet(M.driver_pace(M.base_laps(clean)), self.layout.driver_pace)
 
-    def run(self, source: str, files_per_batch: int | None = None) -> None:
-        """Process every file available at ``source`` now, then stop (resumable)."""
+    def run(
+        self, folder: str, file_pattern: str = "*.parquet", files_per_batch: int | None = None
+    ) -> None:
+        """Process every feed file available in ``folder`` now, then stop (resumable)."""
         query = (
-            feed_stream(self.spark, source, files_per_batch)
+            feed_stream(self.spark, folder, file_pattern, files_per_batch)
             .writeStream.foreachBatch(self.process)
             .option("checkpointLocation", self.layout.checkpoint)
             .trigger(availableNow=True)
