@@ -8,18 +8,22 @@ from pyspark.sql import functions as F
 
 # Largest row count shipped to every executor as a broadcast side.
 BROADCAST_ROW_LIMIT = 200_000
+# Largest small result brought to the driver and turned into a literal table.
+LOCAL_ROW_LIMIT = 20_000
 
 
-def broadcast_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when a row count proves it small.
+def broadcast_small(df: DataFrame, limit: int = LOCAL_ROW_LIMIT) -> DataFrame:
+    """Broadcast ``df`` when fetching at most ``limit + 1`` rows proves it small.
 
-    The table is kept (memory, then disk) so the count and the join read it
-    once. Beyond the limit it is returned as is and Spark plans a shuffle join.
+    A small result (a dimension table, per-session minima, per-season
+    cutoffs) is computed once and kept as a literal table, so later plans
+    that join it do not recompute it. Beyond the limit the table is kept
+    (memory, then disk) and left to a shuffle join.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.limit(limit + 1).count() <= limit:
-        return F.broadcast(kept)
-    return kept
+    rows = df.limit(limit + 1).collect()
+    if len(rows) <= limit:
+        return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def broadcast_bounded(df: DataFrame, bound: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -79,10 +79,11 @@ def below_cutoff(accurate: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Laps strictly faster than their Season and Session cutoff.
 
     Cutoffs hold one row per season and session type of the championship
-    schedule, a bound fixed by the calendar, so they are broadcast.
+    schedule, a bound fixed by the calendar, so they are computed once and
+    broadcast.
     """
     return (
-        accurate.join(F.broadcast(cutoffs.select(*VALIDATION_KEY, "CutoffSec")), VALIDATION_KEY)
+        accurate.join(broadcast_small(cutoffs.select(*VALIDATION_KEY, "CutoffSec")), VALIDATION_KEY)
         .where(F.col("LapTimeSec") < F.col("CutoffSec"))
         .drop("CutoffSec")
     )
@@ -126,10 +127,10 @@ def with_normalized_pace(laps: DataFrame, baseline: DataFrame | None = None) ->
     The session minimum is taken over ``baseline`` (default ``laps``): the
     validated laps before any later per-row columns are derived. Minima hold
     one row per championship session, a bound fixed by the calendar, so they
-    are broadcast.
+    are computed once and broadcast.
     """
     source = laps if baseline is None else baseline
-    fastest = F.broadcast(
+    fastest = broadcast_small(
         source.groupBy(*SESSION_KEY).agg(F.min("LapTimeSec").alias("SessionFastestLap"))
     )
     return laps.join(fastest, SESSION_KEY, "inner").withColumn(

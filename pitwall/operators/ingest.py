@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pitwall import schemas
 from pitwall.functions import duration_seconds, integral
-from pitwall.functions.joins import broadcast_bounded, broadcast_small
+from pitwall.functions.joins import broadcast_small
 
 RACE = "Race"
 QUALIFYING = "Qualifying"
@@ -73,11 +73,8 @@ def fetch_laps(
         .join(schedule, ["Season", "RoundNumber"], "inner")
         .withColumn("_sec", duration_seconds("LapTime"))
     )
-    n_events = schedule.count()
-    best = broadcast_bounded(
-        laps.groupBy(*SESSION_KEY).agg(F.min("_sec").alias("_best")),
-        bound=n_events * len(sessions),
-    )
+    # One row per championship session: bounded by the calendar.
+    best = broadcast_small(laps.groupBy(*SESSION_KEY).agg(F.min("_sec").alias("_best")))
     kept = laps.join(best, list(SESSION_KEY), "inner").where(
         F.col("_sec").isNotNull() & (F.col("_sec") < F.lit(ratio) * F.col("_best"))
     )
