@@ -6,8 +6,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count shipped to every executor as a broadcast side.
-BROADCAST_ROW_LIMIT = 200_000
 # Largest small result brought to the driver and turned into a literal table.
 LOCAL_ROW_LIMIT = 20_000
 
@@ -26,11 +24,6 @@ def broadcast_small(df: DataFrame, limit: int = LOCAL_ROW_LIMIT) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def broadcast_bounded(df: DataFrame, bound: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when its row count is known, by construction, to be at most ``bound``."""
-    return F.broadcast(df) if bound <= limit else df
-
-
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a one-row table (a global aggregate) to every row."""
     key = "_one"

@@ -36,6 +36,8 @@ MAX_K = 4
 STARTS = 20
 FIRST_SEED = 42
 MAX_ITER = 100
+# Centre movement below which a start counts as converged; polishing finishes the job.
+TOLERANCE = 1e-6
 # Rows of the feature table per k-means partition.
 FIT_ROWS_PER_PARTITION = 50_000
 MAX_POLISH_STEPS = 200
@@ -111,7 +113,7 @@ def kmeans_starts(
     first_seed: int = FIRST_SEED,
     max_iter: int = MAX_ITER,
     rows: int | None = None,
-    parallelism: int = 8,
+    parallelism: int = 10,
 ) -> tuple[list[Start], list[list[float]] | None]:
     """Fit k-means once per seed; return every start and the best start's centres.
 
@@ -124,7 +126,7 @@ def kmeans_starts(
     try:
         def fit(i: int):
             model = KMeans(
-                k=k, seed=first_seed + i, maxIter=max_iter, tol=1e-9, featuresCol="features"
+                k=k, seed=first_seed + i, maxIter=max_iter, tol=TOLERANCE, featuresCol="features"
             ).fit(table)
             sizes = [s for s in model.summary.clusterSizes if s > 0]
             centres = [list(map(float, c)) for c in model.clusterCenters()]

@@ -384,6 +384,22 @@ FROM (SELECT Season, RaceName, Driver, stddev_samp(LapTimeSec) AS LapTimeStdSec,
       FROM raw WHERE Session = 'Race' GROUP BY ALL) d
 """)
 
+SESSION_COVERAGE = _with("""
+SELECT d.Season, d.RaceName, d.Session, d.DeliveredRows, d.TimedRows,
+       coalesce(q.QuickRows, 0) AS QuickRows, coalesce(q.AccurateRows, 0) AS AccurateRows,
+       coalesce(v.ValidatedRows, 0) AS ValidatedRows, d.DriversDelivered,
+       coalesce(v.DriversValidated, 0) AS DriversValidated
+FROM (SELECT Season, RaceName, Session, count(*) AS DeliveredRows, count(LapTimeSec) AS TimedRows,
+             count(DISTINCT Driver) AS DriversDelivered FROM tagged GROUP BY ALL) d
+LEFT JOIN (SELECT Season, RaceName, Session, count(*) AS QuickRows,
+                  count(*) FILTER (WHERE coalesce(IsAccurate, false)) AS AccurateRows
+           FROM raw GROUP BY ALL) q
+  ON d.Season = q.Season AND d.RaceName = q.RaceName AND d.Session = q.Session
+LEFT JOIN (SELECT Season, RaceName, Session, count(*) AS ValidatedRows,
+                  count(DISTINCT Driver) AS DriversValidated FROM val GROUP BY ALL) v
+  ON d.Season = v.Season AND d.RaceName = v.RaceName AND d.Session = v.Session
+""")
+
 QUERIES = {
     "championship_schedule": CHAMPIONSHIP_SCHEDULE,
     "missing_sessions": MISSING_SESSIONS,
@@ -416,4 +432,5 @@ QUERIES = {
     "team_track_delta": TEAM_TRACK_DELTA,
     "session_driver_pace": SESSION_DRIVER_PACE,
     "race_consistency_by_event": RACE_CONSISTENCY_BY_EVENT,
+    "session_coverage": SESSION_COVERAGE,
 }

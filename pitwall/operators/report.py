@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall import schemas
-from pitwall.functions import round6
+from pitwall.functions import duration_seconds, round6
+from pitwall.functions.joins import broadcast_small
 from pitwall.operators import metrics as M
 from pitwall.operators.cluster import FEATURES
 
@@ -136,3 +137,47 @@ def lap_preview(clean: DataFrame, n: int = 5) -> DataFrame:
     """First ``n`` clean laps by Season, Session, RaceName, Driver, LapNumber, LapInStint, LapTimeSec."""
     keys = ["Season", "Session", "RaceName", "Driver", "LapNumber", "LapInStint", "LapTimeSec"]
     return clean.orderBy(*[F.col(k).asc_nulls_last() for k in keys]).limit(n)
+
+
+def session_coverage(feed: DataFrame, schedule: DataFrame, raw: DataFrame, validated: DataFrame) -> DataFrame:
+    """How many rows of each championship session survive each step of the fetch and clean jobs.
+
+    One row per championship race or qualifying session with feed rows:
+    DeliveredRows (feed rows), TimedRows (with a parseable lap time),
+    QuickRows (kept by the quick-lap rule), AccurateRows (of those, flagged
+    accurate), ValidatedRows (below the season cutoff) and the distinct
+    drivers delivered and validated. Each count is at most the one before.
+    """
+    keys = ["Season", "RaceName", "Session"]
+    delivered = (
+        feed.where(F.col("SessionName").isin("Race", "Qualifying"))
+        .join(broadcast_small(schedule.select("Season", "RoundNumber", "EventName")), ["Season", "RoundNumber"])
+        .groupBy(F.col("Season"), F.col("EventName").alias("RaceName"), F.col("SessionName").alias("Session"))
+        .agg(
+            F.count(F.lit(1)).alias("DeliveredRows"),
+            F.count(duration_seconds("LapTime")).alias("TimedRows"),
+            F.countDistinct("Driver").alias("DriversDelivered"),
+        )
+    )
+    quick = raw.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("QuickRows"),
+        F.count(F.when(F.coalesce(F.col("IsAccurate"), F.lit(False)), F.lit(1))).alias("AccurateRows"),
+    )
+    kept = validated.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("ValidatedRows"), F.countDistinct("Driver").alias("DriversValidated")
+    )
+    zero = F.lit(0).cast("bigint")
+    return (
+        delivered.join(quick, keys, "left")
+        .join(kept, keys, "left")
+        .select(
+            *keys,
+            "DeliveredRows",
+            "TimedRows",
+            F.coalesce("QuickRows", zero).alias("QuickRows"),
+            F.coalesce("AccurateRows", zero).alias("AccurateRows"),
+            F.coalesce("ValidatedRows", zero).alias("ValidatedRows"),
+            "DriversDelivered",
+            F.coalesce("DriversValidated", zero).alias("DriversValidated"),
+        )
+    )

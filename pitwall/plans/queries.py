@@ -189,6 +189,12 @@ def lap_preview(spark: SparkSession, folder: str) -> DataFrame:
     return R.lap_preview(_job(spark, folder).clean)
 
 
+def session_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    job = _job(spark, folder)
+    schedule = I.championship_schedule(job.tables.calendar)
+    return R.session_coverage(job.tables.feed, schedule, job.raw, job.validated)
+
+
 def raw_feed_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     return R.raw_feed_null_profile(load_tables(spark, folder).feed)
 

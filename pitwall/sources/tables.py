@@ -19,9 +19,23 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer input splits than the cluster has cores.
+
+    A large feed arrives as many files and row groups and is scanned with full
+    parallelism, so it is returned untouched. A feed held in a few unsplittable
+    row groups would leave every per-row step (parsing, filtering) on one or
+    two tasks; it is round-robin repartitioned to the default parallelism.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """The landed timing feed (one row per delivered lap, every session)."""
-    return spark.read.schema(schemas.FEED).parquet(path)
+    return spread(spark.read.schema(schemas.FEED).parquet(path))
 
 
 def read_calendar(spark: SparkSession, path: str) -> DataFrame:
