@@ -113,12 +113,12 @@ def kmeans_starts(
     first_seed: int = FIRST_SEED,
     max_iter: int = MAX_ITER,
     rows: int | None = None,
-    parallelism: int = 10,
+    parallelism: int | None = None,
 ) -> tuple[list[Start], list[list[float]] | None]:
     """Fit k-means once per seed; return every start and the best start's centres.
 
     The starts are independent Spark ML fits over one cached table, submitted
-    from a few driver threads at once so their small jobs overlap.
+    from driver threads (one per start by default) so their small jobs overlap.
     """
     rows = z.count() if rows is None else rows
     partitions = max(1, -(-rows // FIT_ROWS_PER_PARTITION))
@@ -132,7 +132,7 @@ def kmeans_starts(
             centres = [list(map(float, c)) for c in model.clusterCenters()]
             return Start(i, first_seed + i, float(model.summary.trainingCost), len(sizes)), centres
 
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism or starts)) as pool:
             fitted = list(pool.map(fit, range(starts)))
     finally:
         table.unpersist()
