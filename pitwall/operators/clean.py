@@ -176,11 +176,18 @@ def clean_laps(
     return with_track_type(laps, track_types).select(*schemas.names(schemas.CLEAN_LAPS))
 
 
-def validation_audit(raw: DataFrame, q: float = CUTOFF_QUANTILE) -> DataFrame:
-    """Raw rows in, validated rows out and rows removed, per Season and Session."""
+def validation_audit(
+    raw: DataFrame, q: float = CUTOFF_QUANTILE, validated: DataFrame | None = None
+) -> DataFrame:
+    """Raw rows in, validated rows out and rows removed, per Season and Session.
+
+    ``validated`` may pass the validated laps a job already has, so their
+    cutoffs are not computed a second time; by default ``raw`` is validated here.
+    """
     raw_sec = with_seconds(raw, sectors=False)
     rows_in = raw_sec.groupBy(*VALIDATION_KEY).agg(F.count(F.lit(1)).alias("RowsIn"))
-    rows_out = validate(raw_sec, q).groupBy(*VALIDATION_KEY).agg(F.count(F.lit(1)).alias("RowsOut"))
+    kept = validate(raw_sec, q) if validated is None else validated
+    rows_out = kept.groupBy(*VALIDATION_KEY).agg(F.count(F.lit(1)).alias("RowsOut"))
     return (
         rows_in.join(rows_out, VALIDATION_KEY, "left")
         .select(

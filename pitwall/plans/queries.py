@@ -150,13 +150,17 @@ def lap_track_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validation_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return C.validation_audit(_job(spark, folder).raw)
+    job = _job(spark, folder)
+    return C.validation_audit(job.raw, job.cutoff_quantile, validated=job.validated)
 
 
 def clean_lap_table(spark: SparkSession, folder: str) -> DataFrame:
     job = _job(spark, folder)
     out = run_folder(spark, "clean_laps")
-    io.write_parquet(C.validation_audit(job.raw), f"{out}/validation_audit")
+    io.write_parquet(
+        C.validation_audit(job.raw, job.cutoff_quantile, validated=job.validated),
+        f"{out}/validation_audit",
+    )
     io.write_parquet(job.clean, f"{out}/laps", partition_by=refresh.PARTITION_COLUMNS)
     return read_clean_table(spark, f"{out}/laps")
 

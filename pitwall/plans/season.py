@@ -173,7 +173,10 @@ def run_season_report(
     job.raw = io.read_parquet(spark, paths["raw_race_laps"], schemas.RAW_LAPS).unionByName(
         io.read_parquet(spark, paths["raw_qualifying_laps"], schemas.RAW_LAPS)
     )
-    io.write_parquet(C.validation_audit(job.raw, job.cutoff_quantile), f"{root}/_reports/validation_audit")
+    io.write_parquet(
+        C.validation_audit(job.raw, job.cutoff_quantile, validated=job.validated),
+        f"{root}/_reports/validation_audit",
+    )
     io.write_parquet(job.clean, paths["clean_laps"], partition_by=("Season", "Session"))
     job.clean = read_clean_table(spark, paths["clean_laps"])
     job.store = True
