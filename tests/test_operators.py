@@ -91,6 +91,16 @@ def test_trim_drops_slowest_and_constant_groups_empty(spark):
     assert _validated(spark, [90, 90, 90]).count() == 0
 
 
+def test_validation_audit_from_given_validated_laps_matches_its_own(spark):
+    rows = [(2030, 1, "Race", f"D{i}", "T", i + 1, s, 1, True) for i, s in enumerate([1, 2, 3, 4, 10])]
+    rows += [(2030, 1, "Qualifying", "Q", "T", 1, None, 1, True), (2030, 1, "Race", "X", "T", 9, 5, 1, False)]
+    raw = I.fetch_laps(feed_rows(spark, rows), calendar(spark), ratio=100.0)
+    own = sorted(tuple(r) for r in C.validation_audit(raw).collect())
+    given = C.validation_audit(raw, validated=C.validate(C.with_seconds(raw)))
+    assert sorted(tuple(r) for r in given.collect()) == own
+    assert own == [(2030, "Race", 6, 4, 2)]
+
+
 def test_lap_in_stint_counts_surviving_laps_without_gaps(spark):
     rows = [(2030, 1, "Race", "A", "T", n, 90.0 + n / 100, 1, True) for n in (2, 3, 7)]
     rows.append((2030, 1, "Race", "A", "T", 9, 91.0, None, True))
