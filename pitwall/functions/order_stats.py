@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.numeric import COMPARE_DECIMALS
+from pitwall.session import configured_root, materialize
 
 DEFAULT_BUCKETS = 32
 # Distinct group keys allowed through the driver as cut-point lists.
@@ -131,6 +132,7 @@ def exact_quantile(
     group_cols: Sequence[str] = (),
     count_alias: str | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    store: bool = False,
 ) -> DataFrame:
     """Exact ``q`` quantile with linear interpolation, one row per group.
 
@@ -138,6 +140,11 @@ def exact_quantile(
     the result is x(floor h) + (h - floor h) * (x(floor h + 1) - x(floor h)).
     Groups with no non-null value are absent. With ``count_alias`` the number
     of non-null values is returned too.
+
+    The distinct-value counts are read twice (cut points, then the counting
+    pass). With ``store`` and a shared folder configured they are written
+    once below it, so a large input is scanned once; their size is bounded by
+    the distinct values, not the rows.
     """
     g = list(group_cols) or [_ALL]
     if not group_cols:
@@ -147,6 +154,8 @@ def exact_quantile(
         .groupBy(*g, value_col)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
+    if store and configured_root(counts.sparkSession) is not None:
+        counts = materialize(counts, "value_counts")
     below = count_below(counts, g, value_col, "_n", buckets)
     # One row per group, bounded like the cut points.
     sizes = counts.groupBy(*g).agg(F.sum("_n").alias("_total"))

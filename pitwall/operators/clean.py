@@ -61,7 +61,7 @@ def accurate_timed(raw_sec: DataFrame) -> DataFrame:
 def outlier_cutoffs(accurate: DataFrame, q: float = CUTOFF_QUANTILE) -> DataFrame:
     """Exact ``q`` quantile of lap seconds per Season and Session, with its row count."""
     return exact_quantile(
-        accurate, "LapTimeSec", q, "CutoffSec", VALIDATION_KEY, count_alias="Rows"
+        accurate, "LapTimeSec", q, "CutoffSec", VALIDATION_KEY, count_alias="Rows", store=True
     ).select("Season", "Session", "Rows", "CutoffSec")
 
 

@@ -9,6 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+def configured_root(spark: SparkSession) -> str | None:
+    """The shared folder named by ``spark.checkpoint.dir``, or None when unset."""
+    root = (
+        spark.conf.get(CHECKPOINT_KEY, None)
+        or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+        or spark.sparkContext.getCheckpointDir()
+    )
+    return root.rstrip("/") if root else None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
