@@ -25,16 +25,12 @@ def shared_root(spark: SparkSession) -> str:
     Jobs write their intermediate tables and default outputs below it, so the
     folder must be shared storage visible to every executor.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = configured_root(spark)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; point it at shared storage for job outputs"
         )
-    return root.rstrip("/")
+    return root
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
