@@ -22,14 +22,14 @@ _WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Phrases reported at every place, whatever else is found there.
 PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
 
-#: Label, keyword, and pattern of the name in lower-case words.
+#: Label, keyword, and pattern of the name in lower-case words; exact versions come before the plain name.
 LICENSES = (
     ("mit", "mit", "mit"),
     ("apache-2.0", "apache", "apache(?: software)?(?: license| licence)?(?: version)? 2(?: 0)?"),
     ("apache-1.1", "apache", "apache(?: software)?(?: license| licence)?(?: version)? 1 1"),
-    ("gpl", "general", "(?:gnu )?general public"),
     ("gpl-2.0", "general", "(?:gnu )?general public (?:license|licence)(?: version| v)? 2(?: 0)?"),
     ("gpl-3.0", "general", "(?:gnu )?general public (?:license|licence)(?: version| v)? 3(?: 0)?"),
+    ("gpl", "general", "(?:gnu )?general public"),
     ("lgpl", "lesser", "(?:gnu )?lesser general public"),
     ("lgpl", "library", "(?:gnu )?library general public"),
     ("agpl", "affero", "(?:gnu )?affero general public"),
@@ -86,10 +86,10 @@ SIGNATURES = (
 
 def signature_rules() -> list[tuple[str, str, str, int, float]]:
     """All rules in order: keyword, pattern, label, priority, score."""
+    stated = [(pattern, score, *licence) for pattern, score in SIGNATURES for licence in LICENSES]
     return [
         (f" {keyword} ", f"(?<= ){pattern.format(name=name)}(?= )", label, order, score)
-        for order, (pattern, score) in enumerate(SIGNATURES)
-        for label, keyword, name in LICENSES
+        for order, (pattern, score, label, keyword, name) in enumerate(stated)
     ]
 
 
