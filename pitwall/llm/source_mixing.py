@@ -166,7 +166,7 @@ def mix_sources(
     counted = running_total(drawn, "slots", "bucket", ["shard"], ["source_number"])
     slots = counted.mapInPandas(fill, "shard long, slot long, source_number int, pass int, block long, words long")
 
-    buckets = max(1, sum(r["n"] for r in totals) // 50_000)
+    buckets = max(1, sum(r["n"] for r in totals) // 5_000)
     mixed = F.xxhash64(F.lit(seed), "doc_id", "key")
     numbered = materialize(
         sized.withColumn("order", mixed)
