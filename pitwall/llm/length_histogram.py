@@ -54,7 +54,7 @@ def length_histogram(docs: DataFrame, tokenizer: str | None = None, text: str =
     histogram = materialize(
         docs.select(encoded_length(F.col(text)).alias("length")).groupBy("length").agg(F.count("*").alias("documents"))
         .withColumn("tokens", F.col("length") * F.col("documents"))
-        .withColumn("bucket", F.expr("length div 1024")),
+        .withColumn("bucket", F.expr("length div 64")),
         "length_histogram",
     )
     all_documents, all_tokens = histogram.agg(F.coalesce(F.sum("documents"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
