@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional "D days " prefix, then HH:MM:SS, then an optional 1-6 digit fraction.
-DURATION_PATTERN = r"^(?:(\d+) days )?(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?$"
+DURATION_PATTERN = r"^(?:(\d+) days )?(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?\z"
 
 
 def duration_seconds(text: Column | str) -> Column:

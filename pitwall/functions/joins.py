@@ -1,27 +1,21 @@
-"""Join helpers: broadcast only what is checked to be small."""
+"""Join helpers for small tables."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest small result brought to the driver and turned into a literal table.
-LOCAL_ROW_LIMIT = 20_000
+from pitwall.session import materialize
 
 
-def broadcast_small(df: DataFrame, limit: int = LOCAL_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when fetching at most ``limit + 1`` rows proves it small.
+def stored_small(df: DataFrame) -> DataFrame:
+    """Store a grouped result once, for joining it to many rows.
 
-    A small result (a dimension table, per-session minima, per-season
-    cutoffs) is computed once and kept as a literal table, so later plans
-    that join it do not recompute it. Beyond the limit the table is kept
-    (memory, then disk) and left to a shuffle join.
+    The result (a schedule, per-session minima, per-season cutoffs) is not
+    computed again by the plans that join it, and Spark chooses between
+    broadcasting and shuffling from the size of the stored files.
     """
-    rows = df.limit(limit + 1).collect()
-    if len(rows) <= limit:
-        return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return materialize(df, "small")
 
 
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:

@@ -7,17 +7,15 @@ through one task. These helpers keep the work spread out:
 1. Rows are reduced to distinct ``(group, value)`` pairs with their counts
    (map-side combined, so a value repeated by a third of the rows is one row).
 2. Each group's distinct values are cut into value ranges at approximate
-   quantiles. The cut points are a bounded list (``buckets - 1`` numbers per
-   group) collected once, so every later step assigns rows to ranges by a
-   fixed, deterministic rule.
+   quantiles. The cut points (``buckets - 1`` numbers per group) are stored
+   once, so every later step assigns rows to ranges by the same rule.
 3. Per-range totals (bounded: groups x buckets rows) give each range its
    offset; inside a range a running sum gives the exact count of smaller
    values. Ranges are windowed in parallel, each holding about
    ``1 / buckets`` of a group.
 
-The group keys must take a bounded number of values (sessions, seasons,
-season and session type, or none); per-driver style groups use ordinary
-grouped aggregates instead.
+Cut points and totals are joined as stored tables, so Spark broadcasts them
+only while their files are small.
 """
 
 from __future__ import annotations
@@ -31,32 +29,10 @@ from pitwall.functions.numeric import COMPARE_DECIMALS
 from pitwall.session import configured_root, materialize
 
 DEFAULT_BUCKETS = 32
-# Distinct group keys allowed through the driver as cut-point lists.
-MAX_GROUPS = 100_000
 # Constant key standing in for "no grouping".
 _ALL = "_all"
 
 
-def _cut_points(
-    counts: DataFrame, group_cols: Sequence[str], value_col: str, buckets: int
-) -> DataFrame:
-    """Collect each group's approximate value quantiles (bounded list per group)."""
-    spark = counts.sparkSession
-    fracs = [i / buckets for i in range(1, max(buckets, 2))]
-    agg = counts.groupBy(*group_cols).agg(
-        F.percentile_approx(F.col(value_col).cast("double"), fracs, 10_000).alias("_cuts")
-    )
-    rows = agg.limit(MAX_GROUPS + 1).collect()
-    if len(rows) > MAX_GROUPS:
-        raise ValueError(
-            f"order statistics grouped by {list(group_cols)} found more than "
-            f"{MAX_GROUPS} groups; use a per-group aggregate instead"
-        )
-    schema = agg.schema
-    local = [tuple(r[c] for c in group_cols) + (sorted(set(r["_cuts"] or [])),) for r in rows]
-    return spark.createDataFrame(local, schema)
-
-
 def count_below(
     counts: DataFrame,
     group_cols: Sequence[str],
@@ -64,30 +40,38 @@ def count_below(
     count_col: str,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Add ``_below``: rows of the same group with a strictly smaller value.
+    """Add ``_below``, the rows of the same group with a strictly smaller value, and ``_total``, all its rows.
 
     ``counts`` holds one row per distinct (group, value) with its row count.
     """
     g = list(group_cols)
-    cut_df = _cut_points(counts, g, value_col, buckets)
-    # Bounded by MAX_GROUPS rows of at most `buckets` numbers each.
-    with_cuts = counts.join(F.broadcast(cut_df), g, "inner")
+    fracs = [i / buckets for i in range(1, max(buckets, 2))]
+    cuts = materialize(
+        counts.groupBy(*g).agg(F.percentile_approx(F.col(value_col).cast("double"), fracs, 10_000).alias("_cuts")),
+        "cut_points",
+    )
     v = F.col(value_col)
-    ranged = with_cuts.withColumn(
-        "_b", F.size(F.filter(F.col("_cuts"), lambda x: x < v))
-    ).drop("_cuts")
-
-    totals = ranged.groupBy(*g, "_b").agg(F.sum(count_col).alias("_bt"))
+    ranged = (
+        counts.join(cuts, g, "inner")
+        .withColumn("_b", F.size(F.filter(F.array_distinct("_cuts"), lambda x: x < v)))
+        .drop("_cuts")
+    )
     before = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per (group, range): at most groups x buckets rows.
-    offsets = totals.select(
-        *g, "_b", F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_off")
+    # One row per (group, range).
+    offsets = materialize(
+        ranged.groupBy(*g, "_b").agg(F.sum(count_col).alias("_bt")).select(
+            *g,
+            "_b",
+            F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_off"),
+            F.sum("_bt").over(Window.partitionBy(*g)).alias("_total"),
+        ),
+        "cut_points",
     )
     inside = (
         Window.partitionBy(*g, "_b").orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        ranged.join(F.broadcast(offsets), [*g, "_b"], "inner")
+        ranged.join(offsets, [*g, "_b"], "inner")
         .withColumn("_below", F.col("_off") + F.coalesce(F.sum(count_col).over(inside), F.lit(0)))
         .drop("_b", "_off")
     )
@@ -113,6 +97,9 @@ def rank_by(
     keyed = df.withColumn("_rv", v)
     if not group_cols:
         keyed = keyed.withColumn(_ALL, F.lit(0))
+    # Both sides of the join below must see the same value: a mean computed
+    # twice can differ in its last digits.
+    keyed = materialize(keyed, "ranked")
     counts = (
         keyed.where(F.col("_rv").isNotNull())
         .groupBy(*g, "_rv")
@@ -157,15 +144,12 @@ def exact_quantile(
     if store and configured_root(counts.sparkSession) is not None:
         counts = materialize(counts, "value_counts")
     below = count_below(counts, g, value_col, "_n", buckets)
-    # One row per group, bounded like the cut points.
-    sizes = counts.groupBy(*g).agg(F.sum("_n").alias("_total"))
-    placed = below.join(F.broadcast(sizes), g, "inner")
     h = F.lit(q) * (F.col("_total") - 1)
     k0 = F.floor(h)
     k1 = F.least(k0 + 1, F.col("_total") - 1)
     lo, hi = F.col("_below"), F.col("_below") + F.col("_n")
     x = F.col(value_col)
-    picked = placed.groupBy(*g, "_total").agg(
+    picked = below.groupBy(*g, "_total").agg(
         F.max(F.when((lo <= k0) & (k0 < hi), x)).alias("_x0"),
         F.max(F.when((lo <= k1) & (k1 < hi), x)).alias("_x1"),
     )

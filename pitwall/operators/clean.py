@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pitwall import schemas
 from pitwall.functions import duration_seconds, exact_quantile, integral
-from pitwall.functions.joins import broadcast_small
+from pitwall.functions.joins import stored_small
 from pitwall.operators.ingest import RACE, championship_schedule
 
 CUTOFF_QUANTILE = 0.99
@@ -83,7 +83,7 @@ def below_cutoff(accurate: DataFrame, cutoffs: DataFrame) -> DataFrame:
     broadcast.
     """
     return (
-        accurate.join(broadcast_small(cutoffs.select(*VALIDATION_KEY, "CutoffSec")), VALIDATION_KEY)
+        accurate.join(stored_small(cutoffs.select(*VALIDATION_KEY, "CutoffSec")), VALIDATION_KEY)
         .where(F.col("LapTimeSec") < F.col("CutoffSec"))
         .drop("CutoffSec")
     )
@@ -130,7 +130,7 @@ def with_normalized_pace(laps: DataFrame, baseline: DataFrame | None = None) ->
     are computed once and broadcast.
     """
     source = laps if baseline is None else baseline
-    fastest = broadcast_small(
+    fastest = stored_small(
         source.groupBy(*SESSION_KEY).agg(F.min("LapTimeSec").alias("SessionFastestLap"))
     )
     return laps.join(fastest, SESSION_KEY, "inner").withColumn(
@@ -142,7 +142,7 @@ def event_track_types(calendar: DataFrame, track_types: DataFrame) -> DataFrame:
     """Track type of every championship event by exact name, else Mixed."""
     return (
         championship_schedule(calendar)
-        .join(broadcast_small(track_types), "EventName", "left")
+        .join(stored_small(track_types), "EventName", "left")
         .select(
             "Season",
             "RoundNumber",
@@ -154,7 +154,7 @@ def event_track_types(calendar: DataFrame, track_types: DataFrame) -> DataFrame:
 
 def with_track_type(laps: DataFrame, track_types: DataFrame, circuit_col: str = "Circuit") -> DataFrame:
     """Attach TrackType by exact match of ``circuit_col`` on the track list, else Mixed."""
-    tt = broadcast_small(
+    tt = stored_small(
         track_types.select(F.col("EventName").alias("_circuit"), F.col("TrackType").alias("_tt"))
     )
     return (

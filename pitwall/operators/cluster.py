@@ -10,6 +10,7 @@ Only cluster centres (k rows) ever reach the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -40,7 +41,6 @@ MAX_ITER = 100
 TOLERANCE = 1e-6
 # Rows of the feature table per k-means partition.
 FIT_ROWS_PER_PARTITION = 50_000
-MAX_POLISH_STEPS = 200
 
 
 def cluster_features(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -156,28 +156,34 @@ def _nearest(centres: list[list[float]]) -> Column:
     return F.array_min(F.array(*cands))["i"]
 
 
-def _centres(assigned: DataFrame) -> list[list[float]]:
+def _centres(assigned: DataFrame) -> tuple[list[list[float]], float]:
+    """Mean of every group, and the sum of squared distances to them."""
     rows = (
-        assigned.groupBy("_g").agg(*[F.avg(c).alias(c) for c in Z_FEATURES]).orderBy("_g").collect()
+        assigned.groupBy("_g")
+        .agg(
+            *[F.avg(c).alias(c) for c in Z_FEATURES],
+            (F.count(F.lit(1)) * sum(F.var_pop(c) for c in Z_FEATURES)).alias("_cost"),
+        )
+        .orderBy("_g")
+        .collect()
     )
-    return [[float(r[c]) for c in Z_FEATURES] for r in rows]
+    return [[float(r[c]) for c in Z_FEATURES] for r in rows], sum(r["_cost"] for r in rows)
 
 
-def polish(z: DataFrame, centres: list[list[float]], max_steps: int = MAX_POLISH_STEPS) -> DataFrame:
-    """Lloyd steps from ``centres`` until no driver changes group; adds ``_g``."""
+def polish(z: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Lloyd steps from ``centres`` until no driver changes group or the cost stops falling; adds ``_g``."""
     current = z.withColumn("_g", _nearest(centres)).persist(StorageLevel.MEMORY_AND_DISK)
-    current.count()
-    for _ in range(max_steps):
-        means = _centres(current)
+    cost = math.inf
+    while True:
+        means, now = _centres(current)
         nxt = current.withColumn("_next", _nearest(means))
-        moved = nxt.where(F.col("_next") != F.col("_g")).limit(1).count()
-        if moved == 0:
-            break
+        if now >= cost or nxt.where(F.col("_next") != F.col("_g")).isEmpty():
+            return current
+        cost = now
         step = nxt.drop("_g").withColumnRenamed("_next", "_g").persist(StorageLevel.MEMORY_AND_DISK)
         step.count()
         current.unpersist()
         current = step
-    return current
 
 
 def name_groups(grouped: DataFrame, group_col: str, order_tie: str | None = None) -> DataFrame:

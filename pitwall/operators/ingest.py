@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pitwall import schemas
 from pitwall.functions import duration_seconds, integral
-from pitwall.functions.joins import broadcast_small
+from pitwall.functions.joins import stored_small
 
 RACE = "Race"
 QUALIFYING = "Qualifying"
@@ -43,7 +43,7 @@ def quick_laps(feed: DataFrame, ratio: float = QUICK_RATIO) -> DataFrame:
         integral("LapNumber").alias("LapNumber"),
         duration_seconds("LapTime").alias("LapTimeSec"),
     )
-    best = broadcast_small(
+    best = stored_small(
         timed.groupBy(*SESSION_KEY).agg(F.min("LapTimeSec").alias("SessionBestSec"))
     )
     return (
@@ -67,14 +67,14 @@ def fetch_laps(
     One output row per kept feed row; repeated rows stay. RaceName and Circuit
     both carry the event name; Location and Country come from the calendar.
     """
-    schedule = broadcast_small(championship_schedule(calendar))
+    schedule = stored_small(championship_schedule(calendar))
     laps = (
         feed.where(F.col("SessionName").isin(*sessions))
         .join(schedule, ["Season", "RoundNumber"], "inner")
         .withColumn("_sec", duration_seconds("LapTime"))
     )
     # One row per championship session: bounded by the calendar.
-    best = broadcast_small(laps.groupBy(*SESSION_KEY).agg(F.min("_sec").alias("_best")))
+    best = stored_small(laps.groupBy(*SESSION_KEY).agg(F.min("_sec").alias("_best")))
     kept = laps.join(best, list(SESSION_KEY), "inner").where(
         F.col("_sec").isNotNull() & (F.col("_sec") < F.lit(ratio) * F.col("_best"))
     )
@@ -152,7 +152,7 @@ def single_session_laps(
     ).select("Season", "RoundNumber")
     laps = feed.where(
         (F.col("Season") == F.lit(season)) & (F.col("SessionName") == F.lit(session))
-    ).join(broadcast_small(rounds), ["Season", "RoundNumber"], "left_semi")
+    ).join(stored_small(rounds), ["Season", "RoundNumber"], "left_semi")
     return laps.select(
         "Driver",
         "Team",

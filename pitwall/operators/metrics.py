@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import best_label, rank_by
 from pitwall.functions.joins import attach_row
+from pitwall.session import materialize
 
 QUALIFYING = "Qualifying"
 RACE = "Race"
@@ -255,28 +256,28 @@ def track_performance(profile: DataFrame) -> DataFrame:
     )
 
 
-def team_track_cells(base: DataFrame) -> DataFrame:
+def team_track_cells(base: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(Driver, Team on the lap, TrackType) cells: mean pace, lap count, pace sum."""
-    return base.groupBy("Driver", "Team", "TrackType").agg(
+    return base.groupBy(*by, "Driver", "Team", "TrackType").agg(
         F.avg("NormalizedPace").alias("_pace"),
         F.count(F.lit(1)).alias("_n"),
         F.sum("NormalizedPace").alias("_sum"),
     )
 
 
-def team_track_type_pace(cells: DataFrame) -> DataFrame:
+def team_track_type_pace(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Lap-weighted team pace per track type, each lap under the team it was driven for."""
-    return cells.groupBy("Team", "TrackType").agg(
+    return cells.groupBy(*by, "Team", "TrackType").agg(
         (F.sum("_sum") / F.sum("_n")).alias("TeamTrackPace"),
         F.sum("_n").alias("Laps"),
         F.count(F.lit(1)).alias("Drivers"),
     )
 
 
-def team_track_delta(cells: DataFrame) -> DataFrame:
+def team_track_delta(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Lap-weighted gap to the team per track type, and the mean absolute cell gap."""
-    teams = team_track_type_pace(cells).select("Team", "TrackType", "TeamTrackPace")
-    gaps = cells.join(teams, ["Team", "TrackType"], "left").withColumn(
+    teams = team_track_type_pace(cells, by).select(*by, "Team", "TrackType", "TeamTrackPace")
+    gaps = cells.join(teams, [*by, "Team", "TrackType"], "left").withColumn(
         "_delta", F.col("_pace") - F.col("TeamTrackPace")
     )
     aggs = []
@@ -285,7 +286,49 @@ def team_track_delta(cells: DataFrame) -> DataFrame:
         weighted = F.sum(F.when(on, F.col("_n") * F.col("_delta")))
         aggs.append((weighted / F.sum(F.when(on, F.col("_n")))).alias(f"DeltaToTeam{suffix}"))
     aggs.append(F.avg(F.abs(F.col("_delta"))).alias("AvgAbsTrackTypeTeamDelta"))
-    return gaps.groupBy("Driver").agg(*aggs)
+    return gaps.groupBy(*by, "Driver").agg(*aggs)
+
+
+def season_track_delta(base: DataFrame) -> DataFrame:
+    """Gaps to the team by track type within each season, as teams and line-ups change between them."""
+    by = ["Season"]
+    gaps = team_track_delta(materialize(team_track_cells(base, by), "cells"), by)
+    columns = [*sorted(f"DeltaToTeam{suffix}" for _, suffix in TRACK_TYPES), "AvgAbsTrackTypeTeamDelta"]
+    return gaps.select(*by, "Driver", *[F.round(c, 10).alias(c) for c in columns])
+
+
+def stint_degradation_by_compound(base: DataFrame) -> DataFrame:
+    """Stint slopes per race and compound against the race's average stint, to tell tyre wear from track.
+
+    A stint's compound is the most frequent one among its laps, in upper case;
+    ties go to the first by name. Stints without a compound are left out.
+    """
+    keys = ["Season", "Driver", "RaceName", "Stint"]
+    laps = base.where(
+        (F.col("Session") == RACE) & F.col("LapInStint").isNotNull() & F.col("Compound").isNotNull()
+    )
+    compounds = (
+        laps.groupBy(*keys, F.upper("Compound").alias("Compound"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(*keys)
+        .agg(F.min(F.struct((-F.col("_n")).alias("_n"), "Compound"))["Compound"].alias("Compound"))
+    )
+    stints = materialize(stint_slopes(base).join(compounds, keys), "stints")
+    race, slope = ["Season", "RaceName"], F.col("DegradationSlopeSecPerLap")
+    average = stints.groupBy(*race).agg(F.avg(slope).alias("_race"))
+    return (
+        stints.groupBy(*race, "Compound")
+        .agg(F.avg(slope).alias("_mean"), F.median(slope).alias("_median"), F.count(F.lit(1)).alias("Stints"))
+        .join(average, race)
+        .select(
+            *race,
+            "Compound",
+            F.round("_mean", 10).alias("AvgDegradationSlopeSecPerLap"),
+            F.round("_median", 10).alias("MedianDegradationSlopeSecPerLap"),
+            "Stints",
+            F.round(F.col("_mean") - F.col("_race"), 10).alias("DeltaToRaceAvg"),
+        )
+    )
 
 
 def session_driver_pace(base: DataFrame) -> DataFrame:
@@ -295,12 +338,14 @@ def session_driver_pace(base: DataFrame) -> DataFrame:
     distributed order statistics grouped by session.
     """
     keys = ["Season", "RaceName", "Session", "Driver"]
-    pace = base.groupBy(*keys).agg(
-        F.avg("NormalizedPace").alias("AvgNormalizedPace"), F.count(F.lit(1)).alias("Laps")
+    cells = materialize(
+        base.groupBy(*keys, "Team").agg(F.sum("NormalizedPace").alias("_sum"), F.count(F.lit(1)).alias("_n")),
+        "session_pace",
+    )
+    pace = cells.groupBy(*keys).agg(
+        (F.sum("_sum") / F.sum("_n")).alias("AvgNormalizedPace"), F.sum("_n").alias("Laps")
     )
-    teams = _modal_team(
-        base.groupBy(*keys, "Team").agg(F.count(F.lit(1)).alias("_n")), keys
-    ).select(*keys, "Team")
+    teams = _modal_team(cells, keys).select(*keys, "Team")
     ranked = rank_by(
         pace.join(teams, keys, "left"), "AvgNormalizedPace", "SessionPaceRank", keys[:3]
     )

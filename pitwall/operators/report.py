@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from pitwall import schemas
 from pitwall.functions import duration_seconds, round6
-from pitwall.functions.joins import broadcast_small
+from pitwall.functions.joins import stored_small
 from pitwall.operators import metrics as M
 from pitwall.operators.cluster import FEATURES
 
@@ -20,26 +20,6 @@ SCORECARD_ORDER = ["PaceRank", "Driver"]
 CLUSTER_REPORT_ORDER = ["ClusterId", "PaceRank", "Driver"]
 
 
-def driver_metrics(base: DataFrame) -> DataFrame:
-    """The 44 non-cluster scorecard columns, unrounded, one row per driver."""
-    profile = M.driver_profile(base)
-    pace = M.driver_pace(base, profile=profile)
-    delta = M.teammate_delta(pace).select(
-        "Driver", "TeamAvgNormalizedPace", "DeltaToTeamAvg", "TeamMateDelta"
-    )
-    consistency = M.driver_consistency(profile)
-    quadrants = M.pace_quadrants(pace, consistency).select("Driver", "PaceConsistencyQuadrant")
-    split = M.session_pace_split(profile)
-    tyres = M.tire_degradation(M.stint_slopes(base))
-    compounds = M.compound_performance(profile)
-    tracks = M.track_performance(profile)
-    gaps = M.team_track_delta(M.team_track_cells(base))
-    out = pace
-    for part in (delta, consistency, quadrants, split, tyres, compounds, tracks, gaps):
-        out = out.join(part, "Driver", "left")
-    return out.select(*[c for c in SCORECARD_COLUMNS if c not in ("ClusterId", "ClusterLabel")])
-
-
 def scorecard(metrics: DataFrame, assignments: DataFrame) -> DataFrame:
     """The 46-column scorecard: metrics plus clusters, doubles rounded to 6 decimals."""
     joined = metrics.join(assignments.select("Driver", "ClusterId", "ClusterLabel"), "Driver", "left")
@@ -151,7 +131,7 @@ def session_coverage(feed: DataFrame, schedule: DataFrame, raw: DataFrame, valid
     keys = ["Season", "RaceName", "Session"]
     delivered = (
         feed.where(F.col("SessionName").isin("Race", "Qualifying"))
-        .join(broadcast_small(schedule.select("Season", "RoundNumber", "EventName")), ["Season", "RoundNumber"])
+        .join(stored_small(schedule.select("Season", "RoundNumber", "EventName")), ["Season", "RoundNumber"])
         .groupBy(F.col("Season"), F.col("EventName").alias("RaceName"), F.col("SessionName").alias("Session"))
         .agg(
             F.count(F.lit(1)).alias("DeliveredRows"),

@@ -3,8 +3,8 @@
 Each function takes a Spark session and the folder holding ``session_laps``,
 ``race_calendar`` and ``track_types`` (Parquet), runs one job or report over
 the whole tables and returns its result as a DataFrame. Jobs that write
-output write it to a new run folder below the session's
-``spark.checkpoint.dir`` and return what reading it back gives.
+output write it below the session's ``spark.checkpoint.dir``, in one folder per
+job and input that a rerun overwrites, and return what reading it back gives.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pitwall.operators import metrics as M
 from pitwall.operators import report as R
 from pitwall.plans import refresh
 from pitwall.plans.season import SeasonJob, read_clean_table, run_season_report
-from pitwall.session import run_folder
+from pitwall.session import output_folder, temporary_stages
 from pitwall.sources import files as io
 from pitwall.sources import load_tables, table_path
 from pitwall.streaming.incremental import IncrementalLapJob, StreamLayout
@@ -40,11 +40,12 @@ def championship_schedule(spark: SparkSession, folder: str) -> DataFrame:
 
 def _fetch_job(spark: SparkSession, folder: str, session: str, name: str) -> DataFrame:
     t = load_tables(spark, folder)
-    out = run_folder(spark, name)
-    io.write_parquet(I.fetch_laps(t.feed, t.calendar, sessions=(session,)), f"{out}/laps")
-    io.write_parquet(
-        I.missing_sessions(t.feed, t.calendar, sessions=(session,)), f"{out}/missing_sessions"
-    )
+    out = output_folder(spark, name, folder)
+    with temporary_stages(spark):
+        io.write_parquet(I.fetch_laps(t.feed, t.calendar, sessions=(session,)), f"{out}/laps")
+        io.write_parquet(
+            I.missing_sessions(t.feed, t.calendar, sessions=(session,)), f"{out}/missing_sessions"
+        )
     return io.read_parquet(spark, f"{out}/laps", schemas.RAW_LAPS).select(*I.RAW_COLUMNS)
 
 
@@ -76,9 +77,10 @@ def quick_laps(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_laps_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     job = _job(spark, folder)
-    out = run_folder(spark, "raw_laps_csv")
-    io.write_csv(job.raw_race, f"{out}/race")
-    io.write_csv(job.raw_qualifying, f"{out}/qualifying")
+    out = output_folder(spark, "raw_laps_csv", folder)
+    with temporary_stages(spark):
+        io.write_csv(job.raw_race, f"{out}/race")
+        io.write_csv(job.raw_qualifying, f"{out}/qualifying")
     return io.read_csv(spark, f"{out}/race", schemas.RAW_LAPS).unionByName(
         io.read_csv(spark, f"{out}/qualifying", schemas.RAW_LAPS)
     )
@@ -100,11 +102,11 @@ _VALIDATED_COLUMNS = [
 
 
 def accurate_timed_laps(spark: SparkSession, folder: str) -> DataFrame:
-    return _job(spark, folder).accurate.select(*_VALIDATED_COLUMNS)
+    return _job(spark, folder, store=False).accurate.select(*_VALIDATED_COLUMNS)
 
 
 def outlier_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
-    return _job(spark, folder).cutoffs
+    return _job(spark, folder, store=False).cutoffs
 
 
 def validated_laps(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +114,7 @@ def validated_laps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_outlier_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
-    return C.approx_outlier_cutoffs(_job(spark, folder).accurate)
+    return C.approx_outlier_cutoffs(_job(spark, folder, store=False).accurate)
 
 
 def approx_validated_laps(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,41 +158,48 @@ def validation_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_lap_table(spark: SparkSession, folder: str) -> DataFrame:
     job = _job(spark, folder)
-    out = run_folder(spark, "clean_laps")
-    io.write_parquet(
-        C.validation_audit(job.raw, job.cutoff_quantile, validated=job.validated),
-        f"{out}/validation_audit",
-    )
-    io.write_parquet(job.clean, f"{out}/laps", partition_by=refresh.PARTITION_COLUMNS)
+    out = output_folder(spark, "clean_laps", folder)
+    with temporary_stages(spark):
+        io.write_parquet(
+            C.validation_audit(job.raw, job.cutoff_quantile, validated=job.validated),
+            f"{out}/validation_audit",
+        )
+        io.write_parquet(job.clean_rows, f"{out}/laps", partition_by=refresh.PARTITION_COLUMNS)
     return read_clean_table(spark, f"{out}/laps")
 
 
 def clean_laps_partitioned_sink(spark: SparkSession, folder: str) -> DataFrame:
     job = _job(spark, folder)
-    path = f"{run_folder(spark, 'clean_laps_partitioned')}/laps"
-    io.write_parquet(job.clean, path, partition_by=refresh.PARTITION_COLUMNS)
-    return (
-        read_clean_table(spark, path)
-        .groupBy(*refresh.PARTITION_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("Rows"))
-    )
+    path = f"{output_folder(spark, 'clean_laps_partitioned', folder)}/laps"
+    with temporary_stages(spark):
+        io.write_parquet(job.clean_rows, path, partition_by=refresh.PARTITION_COLUMNS)
+    table = read_clean_table(spark, path)
+    rows = table.groupBy(*refresh.PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("Rows"))
+    # One partition read on its own must hold the rows that the whole table has for it.
+    one = rows.orderBy(*refresh.PARTITION_COLUMNS).first()
+    if one is not None:
+        alone = table.where(refresh.slice_filter([(one["Season"], one["Session"])], "Session")).count()
+        if alone != one["Rows"]:
+            raise RuntimeError(f"partition {one} reads back {alone} rows")
+    return rows
 
 
 def clean_laps_session_upsert(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
-    path = f"{run_folder(spark, 'clean_laps_upsert')}/laps"
+    path = f"{output_folder(spark, 'clean_laps_upsert', folder)}/laps"
     return refresh.session_upsert(spark, t.feed, t.calendar, t.track_types, path)
 
 
 def clean_laps_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     job = _job(spark, folder)
-    path = f"{run_folder(spark, 'clean_laps_csv')}/laps"
-    io.write_csv(job.clean, path)
+    path = f"{output_folder(spark, 'clean_laps_csv', folder)}/laps"
+    with temporary_stages(spark):
+        io.write_csv(job.clean_rows, path)
     return io.read_csv(spark, path, schemas.CLEAN_LAPS)
 
 
 def lap_preview(spark: SparkSession, folder: str) -> DataFrame:
-    return R.lap_preview(_job(spark, folder).clean)
+    return R.lap_preview(_job(spark, folder).clean_rows)
 
 
 def session_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,6 +277,14 @@ def team_track_delta(spark: SparkSession, folder: str) -> DataFrame:
     return M.team_track_delta(_job(spark, folder).cells)
 
 
+def season_track_delta(spark: SparkSession, folder: str) -> DataFrame:
+    return M.season_track_delta(_job(spark, folder).base)
+
+
+def stint_degradation_by_compound(spark: SparkSession, folder: str) -> DataFrame:
+    return M.stint_degradation_by_compound(_job(spark, folder).base)
+
+
 def session_driver_pace(spark: SparkSession, folder: str) -> DataFrame:
     return M.session_driver_pace(_job(spark, folder).base)
 
@@ -281,9 +298,10 @@ def season_driver_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def driver_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     job = _job(spark, folder)
-    out = run_folder(spark, "driver_scorecard")
-    io.write_csv(job.scorecard, f"{out}/driver_scorecard", R.SCORECARD_ORDER, single_file=True)
-    io.write_csv(job.cluster_report, f"{out}/driver_clusters", R.CLUSTER_REPORT_ORDER, single_file=True)
+    out = output_folder(spark, "driver_scorecard", folder)
+    with temporary_stages(spark):
+        io.write_csv(job.scorecard, f"{out}/driver_scorecard", R.SCORECARD_ORDER, single_file=True)
+        io.write_csv(job.cluster_report, f"{out}/driver_clusters", R.CLUSTER_REPORT_ORDER, single_file=True)
     card = io.read_csv(spark, f"{out}/driver_scorecard", schemas.SCORECARD)
     io.write_parquet(R.null_profile(card), f"{out}/null_profile")
     io.write_parquet(R.value_counts(card, "SpecialistTrackType"), f"{out}/specialist_counts")
@@ -307,7 +325,7 @@ def cluster_label_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def scorecard_report_sink(spark: SparkSession, folder: str, single_file: bool = True) -> DataFrame:
     job = _job(spark, folder)
-    out = run_folder(spark, "scorecard_reports")
+    out = output_folder(spark, "scorecard_reports", folder)
     reports = [
         ("driver_scorecard", job.scorecard, R.SCORECARD_ORDER, schemas.SCORECARD),
         ("driver_clusters", job.cluster_report, R.CLUSTER_REPORT_ORDER, schemas.CLUSTER_REPORT),
@@ -345,8 +363,9 @@ def cluster_labels_fixed(spark: SparkSession, folder: str) -> DataFrame:
 
 def driver_cluster_report(spark: SparkSession, folder: str) -> DataFrame:
     job = _job(spark, folder)
-    out = run_folder(spark, "driver_clusters")
-    io.write_csv(job.cluster_report, out, R.CLUSTER_REPORT_ORDER, single_file=True)
+    out = output_folder(spark, "driver_clusters", folder)
+    with temporary_stages(spark):
+        io.write_csv(job.cluster_report, out, R.CLUSTER_REPORT_ORDER, single_file=True)
     return io.read_csv(spark, out, schemas.CLUSTER_REPORT)
 
 
@@ -391,8 +410,15 @@ def season_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def single_race_exploration(spark: SparkSession, folder: str) -> DataFrame:
+    """One session's quick laps; its consistency leaderboard and a lap trace are written beside them."""
     t = load_tables(spark, folder)
-    return X.session_quick_laps(t.feed, t.calendar)
+    out = output_folder(spark, "race_exploration", folder)
+    with temporary_stages(spark):
+        io.write_parquet(X.session_quick_laps(t.feed, t.calendar), f"{out}/laps")
+    laps = io.read_parquet(spark, f"{out}/laps")
+    io.write_parquet(X.consistency_leaderboard(laps), f"{out}/consistency")
+    io.write_parquet(X.lap_trace(laps), f"{out}/lap_trace")
+    return laps
 
 
 def single_race_consistency(spark: SparkSession, folder: str) -> DataFrame:
@@ -413,15 +439,19 @@ def race_consistency_by_event(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def season_report_run(spark: SparkSession, folder: str) -> DataFrame:
-    return run_season_report(spark, load_tables(spark, folder), run_folder(spark, "season_report"))
+    with temporary_stages(spark):
+        return run_season_report(
+            spark, load_tables(spark, folder), output_folder(spark, "season_report", folder)
+        )
 
 
 def _incremental(spark: SparkSession, folder: str, name: str, **keep) -> IncrementalLapJob:
     t = load_tables(spark, folder)
     job = IncrementalLapJob(
-        spark, t.calendar, t.track_types, StreamLayout(run_folder(spark, name)), **keep
+        spark, t.calendar, t.track_types, StreamLayout(output_folder(spark, name, folder)), **keep
     )
-    job.run(folder, file_pattern=table_path("", "session_laps").lstrip("/"))
+    # A pattern, so the feed may be one file or a folder of files.
+    job.run(table_path(folder, "{session_laps}"))
     return job
 
 

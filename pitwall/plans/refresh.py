@@ -4,13 +4,14 @@ Quick-lap baselines, validation cutoffs, stint counters and session minima
 all live inside one (Season, session type) slice of the data, so a slice can
 be recomputed from its own feed rows alone. When late or re-sent rows land,
 only the slices they touch are recomputed from every feed row of the slice
-and swapped in whole with dynamic partition overwrite; other slices stay as
+and written over the old ones whole; other slices stay as
 stored. Rerunning a refresh with the same feed rows rewrites the same slices
 with the same rows, so it is idempotent.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,14 +60,15 @@ def raw_slices(feed: DataFrame, calendar: DataFrame, slices: list[tuple[int, str
     return I.fetch_laps(feed.where(slice_filter(slices)), calendar)
 
 
-def replace_slices(df: DataFrame, path: str) -> None:
-    """Overwrite only the (Season, Session) partitions present in ``df``."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path)
-    )
+def replace_slices(df: DataFrame, path: str, slices: Iterable[tuple[int, str]]) -> None:
+    """Overwrite the stored partitions of ``slices`` with their rows in ``df``, or with none.
+
+    Each slice is written on its own, so one that has lost all its rows is
+    emptied too.
+    """
+    for season, session in slices:
+        own = df.where(slice_filter([(season, session)], "Session")).drop(*PARTITION_COLUMNS)
+        own.write.mode("overwrite").parquet(f"{path}/Season={season}/Session={session}")
 
 
 def refresh_clean_table(
@@ -83,14 +85,14 @@ def refresh_clean_table(
     """
     slices = touched_slices(new_rows)
     if slices:
-        replace_slices(clean_slices(feed, calendar, track_types, slices), path)
+        replace_slices(clean_slices(feed, calendar, track_types, slices), path, slices)
     return slices
 
 
 def split_landed(feed: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
     """Split a feed into rows landed before ``cutoff`` (UTC) and rows landed at or after it."""
-    text = cutoff.strip().replace(" ", "T")
-    if not (text.endswith("Z") or "+" in text[10:]):
+    text = cutoff.strip().replace(" ", "T", 1)
+    if not re.search(r"(Z|[+-]\d{2}:?\d{2})$", text[10:]):
         text += "Z"
     ts = F.lit(text).cast("timestamp")
     return feed.where(F.col("ReceivedAt") < ts), feed.where(F.col("ReceivedAt") >= ts)

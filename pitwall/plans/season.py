@@ -35,6 +35,12 @@ class SeasonJob:
     cutoff_quantile: float = C.CUTOFF_QUANTILE
     starts: int = K.STARTS
     store: bool = True
+    season: int | None = None  # one season only; by default all are pooled
+
+    def __post_init__(self) -> None:
+        if self.season is not None:
+            own = F.col("Season") == self.season
+            self.tables = LandedTables(self.tables.feed.where(own), self.tables.calendar.where(own), self.tables.track_types)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kw) -> SeasonJob:
@@ -76,10 +82,15 @@ class SeasonJob:
 
     @cached_property
     def clean(self) -> DataFrame:
-        """The 18-column clean lap table, stored once."""
+        """The clean lap table, stored once for the jobs that read it several times."""
+        return self._keep(self.clean_rows)
+
+    @property
+    def clean_rows(self) -> DataFrame:
+        """The 18-column clean lap table, for writing it straight to its place."""
         laps = C.with_normalized_pace(C.with_lap_in_stint(self.validated), baseline=self.validated)
         table = C.with_track_type(laps, self.tables.track_types)
-        return self._keep(table.select(*schemas.names(schemas.CLEAN_LAPS)))
+        return table.select(*schemas.names(schemas.CLEAN_LAPS))
 
     # Metrics ---------------------------------------------------------------
     @cached_property

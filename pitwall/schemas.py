@@ -59,14 +59,6 @@ CALENDAR = _struct(
 # Circuit classification by exact event name.
 TRACK_TYPES = _struct(("EventName", S), ("TrackType", S))
 
-SCHEDULE = _struct(
-    ("Season", I),
-    ("RoundNumber", I),
-    ("EventName", S),
-    ("Location", S),
-    ("Country", S),
-)
-
 # Raw race or qualifying laps after the fetch job (quick laps, tagged).
 RAW_LAPS = _struct(
     ("Driver", S),

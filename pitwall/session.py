@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Stage folders made inside each open ``temporary_stages`` block.
+_OPEN_BLOCKS: list[list[str]] = []
 
 
 def configured_root(spark: SparkSession) -> str | None:
@@ -43,6 +48,8 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
+    if _OPEN_BLOCKS:
+        _OPEN_BLOCKS[-1].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -52,14 +59,28 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/pitwall/{name}/{uuid.uuid4().hex}"
 
 
-def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
-    """Settings the jobs are designed for; ``shuffle_partitions`` should follow cluster size."""
-    return {
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.ansi.enabled": "true",
-        "spark.ui.enabled": "false",
-    }
+def output_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The folder of job ``name`` for the tables in ``source``: the same one at every run.
+
+    A rerun replaces the earlier output, and a stream finds its saved progress.
+    """
+    key = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/pitwall/output/{name}/{key}"
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the stages stored inside this block when it ends.
+
+    For jobs that write their result elsewhere: nothing may read the stages
+    afterwards.
+    """
+    made: list[str] = []
+    _OPEN_BLOCKS.append(made)
+    try:
+        yield
+    finally:
+        _OPEN_BLOCKS.remove(made)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+_CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_csv(
@@ -25,13 +32,15 @@ def write_csv(
 ) -> None:
     """Write ``df`` as headed CSV at ``path``, replacing earlier output.
 
-    ``order`` sorts the rows (a distributed range sort); ``single_file`` then
-    funnels the sorted rows into one file, which keeps their order. Use it for
-    report-sized tables only.
+    ``order`` sorts the rows over all files (a distributed range sort).
+    ``single_file`` brings them to one task, which sorts and writes them; use
+    it for report-sized tables only.
     """
-    out = df.orderBy(*order) if order else df
     if single_file:
-        out = out.coalesce(1)
+        out = df.repartition(1)
+        out = out.sortWithinPartitions(*order) if order else out
+    else:
+        out = df.orderBy(*order) if order else df
     # An empty text field is written as nothing, so it reads back as NULL.
     out.write.mode("overwrite").options(**_CSV_OPTIONS).option("emptyValue", "").csv(path)
 
@@ -57,7 +66,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write Parquet at ``path``, replacing earlier output, optionally partitioned."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

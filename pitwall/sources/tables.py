@@ -19,23 +19,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer input splits than the cluster has cores.
+def read_feed(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+    """The landed timing feed (one row per delivered lap, every session).
 
-    A large feed arrives as many files and row groups and is scanned with full
-    parallelism, so it is returned untouched. A feed held in a few unsplittable
-    row groups would leave every per-row step (parsing, filtering) on one or
-    two tasks; it is round-robin repartitioned to the default parallelism.
+    A feed held in a few unsplittable row groups is read by as few tasks;
+    ``partitions`` deals its rows out anew for the steps that follow.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """The landed timing feed (one row per delivered lap, every session)."""
-    return spread(spark.read.schema(schemas.FEED).parquet(path))
+    feed = spark.read.schema(schemas.FEED).parquet(path)
+    return feed.repartition(partitions) if partitions else feed
 
 
 def read_calendar(spark: SparkSession, path: str) -> DataFrame:
@@ -58,10 +49,10 @@ class LandedTables:
     track_types: DataFrame
 
 
-def load_tables(spark: SparkSession, folder: str) -> LandedTables:
+def load_tables(spark: SparkSession, folder: str, feed_partitions: int | None = None) -> LandedTables:
     """Read ``session_laps``, ``race_calendar`` and ``track_types`` from ``folder``."""
     return LandedTables(
-        feed=read_feed(spark, table_path(folder, "session_laps")),
+        feed=read_feed(spark, table_path(folder, "session_laps"), feed_partitions),
         calendar=read_calendar(spark, table_path(folder, "race_calendar")),
         track_types=read_track_types(spark, table_path(folder, "track_types")),
     )

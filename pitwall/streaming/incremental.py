@@ -4,10 +4,11 @@ The landed feed is read as a file stream. Each micro-batch, in
 ``foreachBatch``:
 
 1. its rows are appended to a landed-rows store under a folder named by the
-   batch id (overwrite, so a replayed batch rewrites the same files);
+   batch id (overwrite, so a replayed batch rewrites the same files),
+   partitioned so that a later batch reads only the slices it touches;
 2. the (Season, session type) slices it touches are recomputed from every
    stored row of those slices and swapped into the partitioned raw and clean
-   tables (dynamic partition overwrite), because quick-lap baselines,
+   tables whole, because quick-lap baselines,
    cutoffs, stint counters and session minima depend on whole slices and a
    late row can change rows stored earlier;
 3. optional boards (session fastest laps, driver pace) are rebuilt from the
@@ -29,9 +30,9 @@ from pitwall.operators import clean as C
 from pitwall.operators import metrics as M
 from pitwall.plans import refresh
 from pitwall.plans.season import read_clean_table
+from pitwall.session import temporary_stages
 from pitwall.sources import files as io
 
-
 SESSION_FASTEST = (
     "Season int, RaceName string, Session string, SessionFastestLap double, Laps bigint, Drivers bigint"
 )
@@ -71,20 +72,15 @@ class StreamLayout:
 
 def read_landed(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """Every feed row stored so far by the incremental job."""
-    return spark.read.schema(schemas.FEED).parquet(f"{layout.landed}/*")
+    return spark.read.schema(schemas.FEED).option("basePath", layout.landed).parquet(f"{layout.landed}/batch=*")
 
 
-def feed_stream(
-    spark: SparkSession,
-    folder: str,
-    file_pattern: str = "*.parquet",
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """Feed files landing in ``folder`` (names matching ``file_pattern``) as a stream."""
-    reader = spark.readStream.schema(schemas.FEED).option("pathGlobFilter", file_pattern)
+def feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Feed files landing at ``path`` as a stream: a folder of files, or a pattern that names some."""
+    reader = spark.readStream.schema(schemas.FEED)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 @dataclass
@@ -102,20 +98,22 @@ class IncrementalLapJob:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch (idempotent for a given batch id)."""
-        batch.write.mode("overwrite").parquet(f"{self.layout.landed}/batch-{batch_id:010d}")
+        own = f"{self.layout.landed}/batch={batch_id}"
+        batch.write.mode("overwrite").partitionBy("Season", "SessionName").parquet(own)
+        slices = refresh.touched_slices(self.spark.read.schema(schemas.FEED).parquet(own))
+        if slices:
+            with temporary_stages(self.spark):
+                self._refresh(slices)
+
+    def _refresh(self, slices: list[tuple[int, str]]) -> None:
         landed = read_landed(self.spark, self.layout)
-        new_rows = self.spark.read.schema(schemas.FEED).parquet(
-            f"{self.layout.landed}/batch-{batch_id:010d}"
-        )
-        slices = refresh.touched_slices(new_rows)
-        if not slices:
-            return
         if self.keep_raw:
-            refresh.replace_slices(refresh.raw_slices(landed, self.calendar, slices), self.layout.raw)
+            refresh.replace_slices(refresh.raw_slices(landed, self.calendar, slices), self.layout.raw, slices)
         if self.keep_clean or self.keep_session_fastest or self.keep_driver_pace:
             refresh.replace_slices(
                 refresh.clean_slices(landed, self.calendar, self.track_types, slices),
                 self.layout.clean,
+                slices,
             )
         if self.keep_session_fastest or self.keep_driver_pace:
             clean = read_clean_table(self.spark, self.layout.clean)
@@ -124,12 +122,10 @@ class IncrementalLapJob:
             if self.keep_driver_pace:
                 io.write_parquet(M.driver_pace(M.base_laps(clean)), self.layout.driver_pace)
 
-    def run(
-        self, folder: str, file_pattern: str = "*.parquet", files_per_batch: int | None = None
-    ) -> None:
-        """Process every feed file available in ``folder`` now, then stop (resumable)."""
+    def run(self, path: str, files_per_batch: int | None = None) -> None:
+        """Process every feed file available at ``path`` now, then stop (resumable)."""
         query = (
-            feed_stream(self.spark, folder, file_pattern, files_per_batch)
+            feed_stream(self.spark, path, files_per_batch)
             .writeStream.foreachBatch(self.process)
             .option("checkpointLocation", self.layout.checkpoint)
             .trigger(availableNow=True)
