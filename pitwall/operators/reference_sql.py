@@ -359,6 +359,41 @@ FROM cells c JOIN teamtrack t ON c.Team = t.Team AND c.TrackType = t.TrackType
 GROUP BY c.Driver
 """)
 
+def _season_gap(kind: str, suffix: str) -> str:
+    on = f"FILTER (WHERE c.TrackType = '{kind}')"
+    return f"round(sum(c.n * (c.pace - t.pace)) {on} / sum(c.n) {on}, 10) AS DeltaToTeam{suffix}"
+
+
+SEASON_TRACK_DELTA = _with(f"""
+SELECT c.Season, c.Driver, {_season_gap('High-Speed', 'HighSpeed')}, {_season_gap('Mixed', 'Mixed')},
+       {_season_gap('Street', 'Street')}, {_season_gap('Technical', 'Technical')},
+       round(avg(abs(c.pace - t.pace)), 10) AS AvgAbsTrackTypeTeamDelta
+FROM (SELECT Season, Driver, Team, TrackType, avg(NormalizedPace) AS pace, count(*) AS n
+      FROM base GROUP BY ALL) c
+JOIN (SELECT Season, Team, TrackType, avg(NormalizedPace) AS pace FROM base GROUP BY ALL) t
+  ON c.Season = t.Season AND c.Team = t.Team AND c.TrackType = t.TrackType
+GROUP BY c.Season, c.Driver
+""")
+
+STINT_DEGRADATION_BY_COMPOUND = _with("""
+, stint_compound AS (
+  SELECT Season, Driver, RaceName, Stint, upper(Compound) AS Compound,
+         row_number() OVER (PARTITION BY Season, Driver, RaceName, Stint
+                            ORDER BY count(*) DESC, upper(Compound)) AS pick
+  FROM base WHERE Session = 'Race' AND LapInStint IS NOT NULL AND Compound IS NOT NULL
+  GROUP BY Season, Driver, RaceName, Stint, upper(Compound)),
+named AS (
+  SELECT s.Season, s.RaceName, c.Compound, s.DegradationSlopeSecPerLap AS slope,
+         avg(s.DegradationSlopeSecPerLap) OVER (PARTITION BY s.Season, s.RaceName) AS race
+  FROM slopes s JOIN stint_compound c
+    ON s.Season = c.Season AND s.Driver = c.Driver AND s.RaceName = c.RaceName AND s.Stint = c.Stint
+   AND c.pick = 1)
+SELECT Season, RaceName, Compound, round(avg(slope), 10) AS AvgDegradationSlopeSecPerLap,
+       round(median(slope), 10) AS MedianDegradationSlopeSecPerLap, count(*) AS Stints,
+       round(avg(slope) - any_value(race), 10) AS DeltaToRaceAvg
+FROM named GROUP BY Season, RaceName, Compound
+""")
+
 SESSION_DRIVER_PACE = _with("""
 SELECT p.Season, p.RaceName, p.Session, p.Driver, t.Team, p.AvgNormalizedPace, p.Laps,
        CAST(rank() OVER (PARTITION BY p.Season, p.RaceName, p.Session
@@ -430,6 +465,8 @@ QUERIES = {
     "track_performance": TRACK_PERFORMANCE,
     "team_track_type_pace": TEAM_TRACK_TYPE_PACE,
     "team_track_delta": TEAM_TRACK_DELTA,
+    "season_track_delta": SEASON_TRACK_DELTA,
+    "stint_degradation_by_compound": STINT_DEGRADATION_BY_COMPOUND,
     "session_driver_pace": SESSION_DRIVER_PACE,
     "race_consistency_by_event": RACE_CONSISTENCY_BY_EVENT,
     "session_coverage": SESSION_COVERAGE,

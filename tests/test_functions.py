@@ -111,3 +111,8 @@ def test_best_label_ties_follow_priority_and_nulls_are_skipped(spark):
     df = spark.createDataFrame([(1.0, 1.0, 2.0), (None, 3.0, 2.0), (None, None, None)], "s double, m double, h double")
     pick = best_label([("s", "SOFT"), ("m", "MEDIUM"), ("h", "HARD")])
     assert [r[0] for r in df.select(pick).collect()] == ["SOFT", "HARD", None]
+
+
+def test_a_duration_followed_by_a_new_line_is_not_a_duration(spark):
+    df = spark.createDataFrame([("00:01:30\n",), ("00:01:30.5\n",), ("0 days 00:01:30",)], "t string")
+    assert [r[0] for r in df.select(duration_seconds("t")).collect()] == [None, None, 90.0]

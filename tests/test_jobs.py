@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from pitwall import schemas
 from pitwall.operators import cluster as K
-from pitwall.plans import refresh
+from pitwall.plans import queries, refresh
 from pitwall.plans.season import SeasonJob, read_clean_table
 from pitwall.sources import files as io
 from pitwall.sources import load_tables
 from pitwall.streaming.incremental import IncrementalLapJob, StreamLayout
 from tests.conftest import assert_same_rows
+from tests.test_operators import calendar, feed_rows
 
 
 def _scratch() -> str:
@@ -57,7 +58,7 @@ def test_partitioned_clean_table_reads_back_whole_and_by_partition(spark, small_
     back = read_clean_table(spark, path)
     assert_same_rows(back.collect(), job.clean.collect())
     one = back.where((F.col("Season") == 2030) & (F.col("Session") == "Race"))
-    assert "PartitionFilters" in one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(Season" in one._jdf.queryExecution().executedPlan().toString()
     assert one.count() == job.clean.where((F.col("Season") == 2030) & (F.col("Session") == "Race")).count()
 
 
@@ -133,3 +134,70 @@ def test_plans_have_no_python_udfs_and_no_single_partition_lap_work(spark, small
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     # Lap rows never meet in one partition: the clean job shuffles only by keys.
     assert "SinglePartition" not in job.clean._jdf.queryExecution().executedPlan().toString()
+
+
+def test_csv_keeps_spaces_around_text(spark):
+    # Made-up values: what matters is the space before and after.
+    rows = [("HARD ", " lead"), (' a,"b" ', "é ")]
+    df = spark.createDataFrame(rows, "a string, b string")
+    path = os.path.join(_scratch(), "s")
+    io.write_csv(df, path)
+    assert sorted(map(tuple, io.read_csv(spark, path, df.schema).collect())) == sorted(rows)
+
+
+def test_streams_read_a_feed_stored_as_a_folder_and_resume(spark, small_folder):
+    folder = _scratch()
+    t = load_tables(spark, small_folder)
+    t.feed.repartition(3).write.parquet(f"{folder}/session_laps.parquet")
+    t.calendar.write.parquet(f"{folder}/race_calendar.parquet")
+    t.track_types.write.parquet(f"{folder}/track_types.parquet")
+    expected = SeasonJob(t, store=False)
+    assert_same_rows(queries.raw_lap_stream_ingest(spark, folder).collect(), expected.raw.collect())
+    # New files are added to what an earlier call has stored.
+    t.feed.limit(0).write.mode("append").parquet(f"{folder}/session_laps.parquet")
+    again = queries.raw_lap_stream_ingest(spark, folder)
+    assert_same_rows(again.collect(), expected.raw.collect())
+    assert all("raw_lap_stream" in f for f in again.inputFiles())
+
+
+def test_a_slice_that_loses_all_its_rows_is_emptied(spark):
+    # A late, very fast, inaccurate lap makes every other lap of the session slow.
+    first = [(2030, 1, "Race", f"D{i}", "T", 1, 90.0 + i, 1, True) for i in range(4)]
+    late = [(2030, 1, "Race", "X", "T", 1, 20.0, 1, False)]
+    events, types = calendar(spark), spark.createDataFrame([], schemas.TRACK_TYPES)
+    feed, new = feed_rows(spark, first + late), feed_rows(spark, late)
+    path = os.path.join(_scratch(), "laps")
+    slices = [(2030, "Race")]
+    refresh.replace_slices(refresh.clean_slices(feed_rows(spark, first), events, types, slices), path, slices)
+    assert read_clean_table(spark, path).count() == 3
+    refresh.refresh_clean_table(spark, feed, new, events, types, path)
+    assert read_clean_table(spark, path).count() == 0
+
+
+def test_a_rerun_replaces_the_output(spark, small_folder):
+    files = [set(queries.race_lap_fetch(spark, small_folder).inputFiles()) for _ in range(2)]
+    assert {os.path.dirname(f) for f in files[0]} == {os.path.dirname(f) for f in files[1]}
+    assert not files[0] & files[1]
+
+
+def test_one_season_equals_the_pooled_report_of_that_season(spark, small_folder):
+    pooled = SeasonJob.from_folder(spark, small_folder).clean.where("Season = 2030")
+    assert_same_rows(SeasonJob.from_folder(spark, small_folder, season=2030).clean.collect(), pooled.collect())
+
+
+def test_reports_without_reference_sql_have_their_columns_and_keys(spark, small_folder):
+    keys = {
+        "season_driver_summary": ["Season", "Driver"],
+        "single_race_consistency": ["Driver"],
+        "session_fastest_stream": ["Season", "RaceName", "Session"],
+        "live_driver_pace": ["Driver"],
+        "season_report_run": ["Output"],
+        "single_race_exploration": None,
+        "driver_lap_trace": None,
+    }
+    for name, key in keys.items():
+        df = getattr(queries, name)(spark, small_folder)
+        rows = df.count()
+        assert rows > 0, name
+        if key:
+            assert df.select(*key).distinct().count() == rows, name
