@@ -68,9 +68,9 @@ LICENSES = (
     ("cc-by-nd", "cc", "cc by nd(?: [1-4] [05])?"),
     ("cc-by-nc-sa", "cc", "cc by nc sa(?: [1-4] [05])?"),
     ("cc-by-nc-nd", "cc", "cc by nc nd(?: [1-4] [05])?"),
-    ("cc-by", "attribution", "creative commons attribution"),
-    ("cc-by-sa", "sharealike", "creative commons attribution share ?alike"),
-    ("cc-by-nc", "noncommercial", "creative commons attribution non ?commercial"),
+    ("cc-by", "commons", "creative commons attribution"),
+    ("cc-by-sa", "commons", "creative commons attribution share ?alike"),
+    ("cc-by-nc", "commons", "creative commons attribution non ?commercial"),
 )
 
 #: Ways to state a licence, most explicit first: pattern around the name, and how sure it is.
