@@ -142,26 +142,26 @@ def mix_sources(
     spare_from, short_to = spare.cumsum() - spare, short.cumsum()
 
     def fill(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for shard, number, first, slots, before in zip(*(frame[c] for c in ("shard", "source_number", "first_slot", "slots", "before"))):
-                index, slot = before + np.arange(slots), first + np.arange(slots)
-                owner = np.full(slots, number, dtype=np.int64)
-                over = np.flatnonzero(index >= need[number])
-                gift = spare_from[number] + index[over] - need[number]
-                to = np.searchsorted(short_to, gift, side="right")
-                used = to < len(need)
-                over, gift, to, lost = over[used], gift[used], to[used], over[~used]
-                owner[over], index[over] = to, got[to] + gift - (short_to[to] - short[to])
-                keep = np.setdiff1d(np.arange(slots), lost)
-                owner, index, slot = owner[keep], index[keep], slot[keep]
-                turn, place = np.divmod(index, np.maximum(blocks[owner], 1))
-                at = place.copy()
-                for who in np.unique(owner):
-                    own = np.flatnonzero((owner == who) & (place < full[who]))
-                    at[own] = permute(place[own], int(full[who]), seed + 1000 * int(who))
-                words = np.minimum(block, np.where(place < full[owner], block, size[owner] - full[owner] * block))
-                words = np.minimum(words, take[owner] - turn * size[owner] - place * block)
-                yield pd.DataFrame({"shard": shard, "slot": slot, "source_number": owner, "pass": turn, "block": at, "words": words})
+        for part in (frame[i:i + 512] for frame in frames for i in range(0, len(frame), 512)):
+            many = part["slots"].to_numpy()
+            shard, owner, slot, index = (np.repeat(part[c].to_numpy(np.int64), many) for c in ("shard", "source_number", "first_slot", "before"))
+            within = np.arange(len(slot)) - np.repeat(many.cumsum() - many, many)
+            slot, index = slot + within, index + within
+            over = np.flatnonzero(index >= need[owner])
+            gift = spare_from[owner[over]] + index[over] - need[owner[over]]
+            to = np.searchsorted(short_to, gift, side="right")
+            used = to < len(need)
+            lost, over, gift, to = over[~used], over[used], gift[used], to[used]
+            owner[over], index[over] = to, got[to] + gift - (short_to[to] - short[to])
+            shard, owner, slot, index = (np.delete(x, lost) for x in (shard, owner, slot, index))
+            turn, place = np.divmod(index, np.maximum(blocks[owner], 1))
+            at = place.copy()
+            for who in np.unique(owner):
+                own = np.flatnonzero((owner == who) & (place < full[who]))
+                at[own] = permute(place[own], int(full[who]), seed + 1000 * int(who))
+            words = np.where(place < full[owner], block, size[owner] - full[owner] * block)
+            words = np.minimum(words, take[owner] - turn * size[owner] - place * block)
+            yield pd.DataFrame({"shard": shard, "slot": slot, "source_number": owner, "pass": turn, "block": at, "words": words})
 
     counted = running_total(drawn, "slots", "bucket", ["shard"], ["source_number"])
     slots = counted.mapInPandas(fill, "shard long, slot long, source_number int, pass int, block long, words long")
