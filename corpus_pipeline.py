@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm import best_fit_packing, host_quality, line_spread, simhash, source_mixing
 from pitwall.session import materialize
 
 
+def _same_row(docs: DataFrame, found: DataFrame) -> Column:
+    """Match documents to results by id and by the hash of their text, as ids can repeat or be missing."""
+    return docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["text_key"])
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    rejected = host_quality.judge_quality(docs).where("not kept").select(F.col("doc_id").alias("r_id"), "text_key").distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("r_id")) & (F.xxhash64("text") == F.col("text_key"))
-    return docs.join(rejected, same, "left_anti")
+    rejected = host_quality.judge_quality(docs).where("not kept").select("doc_id", "text_key").distinct()
+    return docs.join(rejected, _same_row(docs, rejected), "left_anti")
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,12 +31,14 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest id."""
+    """Keep one document of each group of near copies: the one with the smallest id, if any has one."""
     groups = simhash.near_duplicates(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("f_id"), "text_key").distinct()
-    one = Window.partitionBy("doc_id").orderBy("doc_id")
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("f_id")) & (F.xxhash64("text") == F.col("text_key")), "left_semi")
-    return kept.withColumn("__copy", F.row_number().over(one)).where("__copy = 1").drop("__copy")
+    first = (
+        groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+        .groupBy("group_key").agg(F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"))
+    )
+    # Rows that repeat both id and text are one document.
+    return docs.join(first, _same_row(docs, first), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

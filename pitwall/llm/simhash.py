@@ -171,8 +171,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """Group documents whose fingerprints differ in ``reach`` bits or fewer, over any number of steps.
 
     Returns one row per row of ``docs``: ``doc_id``, ``fingerprint`` (16
-    hexadecimal digits), ``component_id``, the smallest id in the group, and
-    ``text_key``, a hash of the text for joining rows that share an id.
+    hexadecimal digits), ``component_id``, the smallest id in the group,
+    ``text_key``, a hash of the text for joining rows that share an id, and
+    ``group_key``, which tells groups apart even where ids repeat or are missing.
     NULL and empty texts have fingerprint zero and link like any other. Rows
     repeated in ``docs`` are repeated in the result. A row without an id gets
     its group's smallest id, which is NULL only if no member has one. Other
@@ -188,7 +189,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     linked = materialize(groups.join(prints, "fp"), "simhash")
     lowest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     component = (
-        prints.join(linked.select("fp", "root").join(lowest, "root").select("fp", "component_id", F.lit(True).alias("linked")), "fp", "left")
-        .select("fp", F.when(F.col("linked"), F.col("component_id")).otherwise(F.col("first_id")).alias("component_id"))
+        prints.join(linked.select("fp", "root").join(lowest, "root"), "fp", "left")
+        .select(
+            "fp", F.when(F.col("root").isNotNull(), F.col("component_id")).otherwise(F.col("first_id")).alias("component_id"),
+            F.coalesce("root", "fp").alias("group_key"),
+        )
     )
-    return each.join(component, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "text_key")
+    return each.join(component, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "text_key", "group_key")
