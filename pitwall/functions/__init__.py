@@ -1,6 +1,6 @@
 """Column expressions and distributed order statistics used by the operators."""
 
-from pitwall.functions.durations import DURATION_PATTERN, duration_seconds
+from pitwall.functions.durations import DURATION_PATTERN, duration_interval, duration_seconds, interval_seconds
 from pitwall.functions.numeric import (
     COMPARE_DECIMALS,
     best_label,
@@ -15,9 +15,11 @@ __all__ = [
     "DURATION_PATTERN",
     "best_label",
     "count_below",
+    "duration_interval",
     "duration_seconds",
     "exact_quantile",
     "integral",
+    "interval_seconds",
     "rank_by",
     "round6",
     "snapped",

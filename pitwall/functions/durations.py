@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 DURATION_PATTERN = r"^(?:(\d+) days )?(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?\z"
 
 
-def duration_seconds(text: Column | str) -> Column:
-    """Seconds of a duration text; NULL for NULL, empty, ``NaT`` or any other form.
+def _micros(c: Column) -> Column:
+    """Microseconds of a duration text; NULL for NULL, empty, ``NaT`` or any other form.
 
     One regular-expression match validates the whole text; the fields are
     then cut at fixed offsets of the clock part, which is cheaper than one
     regular-expression extraction per field.
     """
-    c = F.col(text) if isinstance(text, str) else text
     has_days = F.instr(c, " days ") > 0
     days = F.when(has_days, F.substring_index(c, " days ", 1).try_cast("bigint")).otherwise(
         F.lit(0).cast("bigint")
@@ -39,4 +38,20 @@ def duration_seconds(text: Column | str) -> Column:
         F.try_multiply(days, F.lit(86_400_000_000)),
         seconds * 1_000_000 + micros_frac,
     )
-    return F.when(c.rlike(DURATION_PATTERN), micros.cast("double") / F.lit(1e6))
+    return F.when(c.rlike(DURATION_PATTERN), micros)
+
+
+def duration_seconds(text: Column | str) -> Column:
+    """Seconds of a duration text; NULL for NULL, empty, ``NaT`` or any other form."""
+    return _micros(F.col(text) if isinstance(text, str) else text).cast("double") / F.lit(1e6)
+
+
+def duration_interval(text: Column | str) -> Column:
+    """A duration text as a native day-time interval; NULL where :func:`duration_seconds` is."""
+    return _micros(F.col(text) if isinstance(text, str) else text) * F.expr("INTERVAL '0.000001' SECOND")
+
+
+def interval_seconds(interval: Column | str) -> Column:
+    """Seconds of a native day-time interval, with their fraction."""
+    c = F.col(interval) if isinstance(interval, str) else interval
+    return c.cast("interval second").cast("decimal(20,6)").cast("double")

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from pitwall import schemas
 from pitwall.operators import clean as C
 from pitwall.operators import cluster as K
+from pitwall.operators import compare as P
+from pitwall.operators import current as U
 from pitwall.operators import explore as X
 from pitwall.operators import ingest as I
 from pitwall.operators import metrics as M
 from pitwall.operators import report as R
 from pitwall.plans import refresh
-from pitwall.plans.season import SeasonJob, read_clean_table, run_season_report
+from pitwall.plans.season import SeasonJob, read_clean_table, run_season_report, write_season_scorecards
 from pitwall.session import output_folder, temporary_stages
 from pitwall.sources import files as io
 from pitwall.sources import load_tables, table_path
@@ -75,6 +77,29 @@ def quick_laps(spark: SparkSession, folder: str) -> DataFrame:
     return I.quick_laps(load_tables(spark, folder).feed)
 
 
+def current_lap_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every lap once, in its latest version; rows without a lap number are set aside."""
+    feed = load_tables(spark, folder).feed
+    out = output_folder(spark, "current_laps", folder)
+    io.write_parquet(U.laps_without_number(feed), f"{out}/without_lap_number")
+    io.write_parquet(U.current_laps(feed), f"{out}/laps")
+    return U.times_in_seconds(io.read_parquet(spark, f"{out}/laps"))
+
+
+def _current_race_laps(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    # Races are chosen before versions are compared: a lap never changes its session.
+    return U.championship_race_laps(U.current_laps(t.feed.where(F.col("SessionName") == I.RACE)), t.calendar)
+
+
+def race_lap_chart(spark: SparkSession, folder: str) -> DataFrame:
+    return U.race_lap_chart(_current_race_laps(spark, folder))
+
+
+def race_tyre_strategy(spark: SparkSession, folder: str) -> DataFrame:
+    return U.race_tyre_strategy(_current_race_laps(spark, folder))
+
+
 def raw_laps_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     job = _job(spark, folder)
     out = output_folder(spark, "raw_laps_csv", folder)
@@ -293,6 +318,18 @@ def season_driver_summary(spark: SparkSession, folder: str) -> DataFrame:
     return M.season_driver_summary(_job(spark, folder).base)
 
 
+def sector_ideal_laps(spark: SparkSession, folder: str) -> DataFrame:
+    return P.sector_ideal_laps(_job(spark, folder).clean_rows)
+
+
+def teammate_qualifying_record(spark: SparkSession, folder: str) -> DataFrame:
+    return P.teammate_qualifying_record(_job(spark, folder).base)
+
+
+def adjusted_driver_pace(spark: SparkSession, folder: str) -> DataFrame:
+    return P.adjusted_driver_pace(M.base_laps(_job(spark, folder).clean_rows))
+
+
 # Scorecard, clusters and reports -------------------------------------------------
 
 
@@ -309,6 +346,12 @@ def driver_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return card
 
 
+def season_scorecard(spark: SparkSession, folder: str, season: int | None = None) -> DataFrame:
+    """The scorecard of one season, or of each, from that season's laps alone."""
+    with temporary_stages(spark):
+        return write_season_scorecards(spark, load_tables(spark, folder), output_folder(spark, "season_scorecard", folder), season)
+
+
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     return R.null_profile(_job(spark, folder).scorecard)
 

@@ -14,6 +14,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitwall import schemas
 from pitwall.operators import clean as C
@@ -213,6 +214,31 @@ def run_season_report(
     return spark.createDataFrame(rows, "Output string, RowCount bigint, ColumnCount int")
 
 
+def write_season_scorecards(
+    spark: SparkSession, tables: LandedTables, out_dir: str, season: int | None = None
+) -> DataFrame:
+    """Write scorecard and cluster report of ``season``, or of every season, each from its own laps.
+
+    Every season has a folder of its own, so only the seasons computed are
+    replaced. Returns the scorecards written, with their Season.
+    """
+    shared = SeasonJob(tables, season=season)
+    seasons = [r["Season"] for r in shared.base.select("Season").distinct().orderBy("Season").collect()]
+    doubles = {f.name for f in schemas.SCORECARD.fields if f.dataType.typeName() == "double"}
+    cards = spark.createDataFrame([], T.StructType([T.StructField("Season", T.IntegerType()), *schemas.SCORECARD.fields]))
+    for own in seasons:
+        job = SeasonJob(tables)
+        job.clean = shared.clean.where(F.col("Season") == own)
+        # Values equal on paper but not in the last bit must round alike.
+        snapped = job.metrics.select(*[F.round(c, 10).alias(c) if c in doubles else F.col(c) for c in job.metrics.columns])
+        path = f"{out_dir.rstrip('/')}/{own}"
+        io.write_csv(R.scorecard(snapped, job.clustering.assignments), f"{path}/driver_scorecard", R.SCORECARD_ORDER, single_file=True)
+        io.write_csv(job.cluster_report, f"{path}/driver_clusters", R.CLUSTER_REPORT_ORDER, single_file=True)
+        card = io.read_csv(spark, f"{path}/driver_scorecard", schemas.SCORECARD)
+        cards = cards.unionByName(card.withColumn("Season", F.lit(own)))
+    return cards
+
+
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored clean lap table (Parquet partitioned by Season and Session)."""
     return io.read_parquet(spark, path, schemas.CLEAN_LAPS).select(*schemas.names(schemas.CLEAN_LAPS))
