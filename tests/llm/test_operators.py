@@ -234,6 +234,25 @@ def test_weak_rules_count_only_on_hosts_that_fail_them(spark):
     assert not any(kept[i] for i in range(40)) and all(kept[i] for i in range(40, 82))
 
 
+def test_junk_spread_thinly_over_hosts_is_rejected(spark):
+    # Made-up junk: one document in 15 of every host has symbols after each word, another one is a menu.
+    junk = " ".join(f"{w}###" for w in made_up_text(5, 60).split())
+    menu = " | ".join(made_up_text(6, 60).split())
+    texts = [junk if i % 15 == 0 else menu if i % 15 == 7 else made_up_text(i, 60) for i in range(600)]
+    docs = spark.createDataFrame(rows_of(texts, sources=[f"s{i // 30}" for i in range(600)]), SCHEMA)
+    rows = host_quality.judge_quality(docs).collect()
+    assert not any(r["host_failed"] for r in rows)
+    assert {r["doc_id"] for r in rows if not r["kept"]} == {i for i in range(600) if i % 15 in (0, 7)}
+
+
+def test_a_clean_host_does_not_excuse_symbol_junk(spark):
+    # Made-up junk on one of 200 documents of a clean host, beside a host of tables.
+    table = " | ".join(made_up_text(3, 40).split())
+    texts = [table] * 40 + [made_up_text(i, 60) for i in range(199)] + [" ".join(f"{w}$$$" for w in made_up_text(5, 60).split())]
+    docs = spark.createDataFrame(rows_of(texts, sources=["tables"] * 40 + ["prose"] * 200), SCHEMA)
+    assert {r["doc_id"] for r in host_quality.judge_quality(docs).where("not kept").collect()} == {*range(40), 239}
+
+
 def test_quality_odd_rows(odd_documents, no_documents):
     rows = host_quality.judge_quality(odd_documents).collect()
     assert len(rows) == 13 and all(r["kept"] is not None and not (r["base_failed"] and r["kept"]) for r in rows)
