@@ -2,7 +2,8 @@
 
 A rolling hash over the last few bytes decides where a text is cut, so an
 edit moves only the cuts near it. Each piece adds one character to a
-signature. Two signatures made at the same block size are compared by edit
+signature. The block size, the usual length of a piece, follows from the
+text's length and is halved while a repetitive text gives too few pieces. Two signatures made at the same block size are compared by edit
 distance. A fingerprint holds signatures at two block sizes, one twice the
 other, so texts of somewhat different length still share one.
 """
@@ -78,6 +79,10 @@ def fingerprint(text: str | None) -> str:
         sums[i:i + _STEP] = np.cumsum(part * np.uint64(pow(_BASE, i, 1 << 64)), dtype=np.uint64) + carry
         carry = sums[min(i + _STEP, len(data)) - 1]
     cuts = np.flatnonzero(rolling % np.uint32(block) == block - 1)
+    # A cut after the last byte starts no further piece.
+    while block > _SMALLEST and np.count_nonzero(cuts < len(data) - 1) + 1 < PIECES // 2:
+        block //= 2
+        cuts = np.flatnonzero(rolling % np.uint32(block) == block - 1)
     coarse = cuts[rolling[cuts] % np.uint32(2 * block) == 2 * block - 1]
     return f"{block}:{_signature(cuts + 1, sums)}:{_signature(coarse + 1, sums)}"
 

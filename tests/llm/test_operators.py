@@ -83,6 +83,14 @@ def test_edit_takes_the_start_of_the_next_document(spark):
         assert row["near_edited"] > 0.4 > row["near_next"]
 
 
+def test_long_repetitive_texts_get_whole_signatures(spark):
+    texts = [" ".join(np.random.default_rng(i).choice(["again", "and", "over"], 3000)) for i in range(8)]
+    for text in [*texts, *(" ".join(made_up_text(i, 12).split() * 200) for i in range(8))]:
+        assert len(piecewise_hash.fingerprint(text).split(":")[1]) >= piecewise_hash.PIECES // 2
+    rows = piecewise_hash.fingerprint_with_edits(spark.createDataFrame(rows_of(texts), SCHEMA)).collect()
+    assert all(r["near_edited"] > 0.6 > r["near_next"] for r in rows), rows
+
+
 # --- source mixing
 
 
