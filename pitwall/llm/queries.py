@@ -25,7 +25,12 @@ URL_RULES = (
     ("allow", "org", "/fr/"),
 )
 #: Words in host names that mark unwanted sites.
-SPAM_WORDS = ("pills", "bets", "casino", "viagra", "porn", "payday", "replica")
+SPAM_WORDS = (
+    "pills", "bets", "casino", "viagra", "porn", "payday", "replica", "spam", "cialis", "jackpot", "phishing", "malware", "warez",
+    r"\bads?\b", r"\badserver", r"\badult\b", r"\bxxx\b", r"\bpoker\b", r"\bescorts?\b",
+)
+#: Words in paths and texts that mark unwanted pages.
+SPAM_PAGE_WORDS = ("casino", "viagra", "cialis", "porn", "jackpot", "payday loan", "cheap pills", "free bets", "replica watch")
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,8 +43,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Which web pages to crawl, judged by url alone."""
-    return url_templates.filter_urls(_table(spark, folder, "pages"), URL_RULES, SPAM_WORDS)
+    """Which web pages to crawl, judged by url; the pages at hand show which urls are bad."""
+    return url_templates.filter_urls(_table(spark, folder, "pages"), URL_RULES, SPAM_WORDS, html="html", page_words=SPAM_PAGE_WORDS)
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

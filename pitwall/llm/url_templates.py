@@ -3,8 +3,10 @@
 Every host's paths form a tree. Segments that vary (numbers, hashes, slugs
 that hardly repeat) become wildcards, so many paths share one template.
 Labelled urls give each branch a share of bad pages. Sibling branches whose
-shares do not differ significantly are merged, and a template is rejected
-when its smoothed share of bad pages is high enough.
+shares do not differ significantly are merged. Every share is smoothed towards
+that of the branch above, up to the host, so templates with few labels or none
+are judged like what surrounds them. A template is rejected when its share is
+high enough.
 """
 
 from __future__ import annotations
@@ -65,15 +67,17 @@ def judge_templates(
     similar: float = 1.96,
     vary_from: int = 20,
 ) -> DataFrame:
-    """Judge every template of a stored table of (host, path, bad); ``bad`` is true, false or NULL if unlabelled.
+    """Judge every template of a stored table of (host, path, bad, prior).
 
-    Returns (host, segments, template, purity, rejected), one row per host and
-    distinct list of typed segments. ``purity`` is the smoothed share of bad
-    pages; branches without labels stay at one half and are not rejected.
+    ``bad`` is true, false or NULL if unlabelled; ``prior`` is the share of bad
+    pages to expect of the host before any is seen. Returns (host, segments,
+    template, purity, rejected), one row per host and distinct list of typed
+    segments. ``purity`` is the smoothed share of bad pages.
     """
     raw = materialize(
         urls.groupBy("host", _typed_segments(F.col("path")).alias("segments")).agg(
-            F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")
+            F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"),
+            F.max("prior").alias("prior"),
         ),
         "url_templates",
     )
@@ -132,10 +136,23 @@ def judge_templates(
             )
         )
     )
-    purity = (F.coalesce("near_bad", F.lit(0)) + smoothing) / (F.coalesce("near_labelled", F.lit(0)) + 2 * smoothing)
+    # The labelled branches that lead to each template, from the host down.
+    chains = (
+        nodes.select("host", "template", F.explode(F.sequence(F.lit(0), F.size("template"))).alias("depth"))
+        .withColumn("branch", F.slice("template", F.lit(1), F.col("depth")))
+        .join(judged.withColumnRenamed("template", "branch"), ["host", "branch"])
+        .groupBy("host", "template")
+        .agg(F.sort_array(F.collect_list(F.struct("depth", "near_bad", "near_labelled"))).alias("chain"))
+    )
+
+    def smoothed(above: Column, branch: Column) -> Column:
+        weight = F.when(branch["depth"] == 0, F.lit(2.0 * smoothing)).otherwise(F.lit(1.0 * smoothing))
+        return (branch["near_bad"] + weight * above) / (branch["near_labelled"] + weight)
+
+    purity = F.coalesce(F.aggregate("chain", F.col("prior"), smoothed), F.col("prior"))
     return (
-        templates.select("host", "segments", "template")
-        .join(judged, ["host", "template"], "left")
+        templates.select("host", "segments", "template", "prior")
+        .join(chains, ["host", "template"], "left")
         .select(
             "host",
             "segments",
@@ -152,23 +169,33 @@ def filter_urls(
     bad_words: Sequence[str],
     page_id: str = "page_id",
     url: str = "url",
+    html: str | None = None,
+    page_words: Sequence[str] = (),
+    words_from: int = 3,
 ) -> DataFrame:
     """Judge every url: by its longest fitting rule, else by its path template.
 
-    Labels for the templates come from the rules and from ``bad_words`` in the
-    host name. Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict``
+    Every page is a label for the templates. It is bad if its host's name has
+    one of ``bad_words``, its path one of ``page_words``, or its ``html`` (if
+    that column is given) ``words_from`` of these or more. A rule for a whole
+    host labels its pages; one for a part of a host says nothing about the
+    rest. Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict``
     (``allow`` or ``block``), ``template`` and ``purity``, one row per row of
     ``pages``. A NULL url, or one without ``://``, has an empty host and path
     and is allowed. Other columns of ``pages`` are ignored.
     """
     hit = matching_rule(F.col("host"), F.col("path"), rules)
     spam = F.col("host").rlike("|".join(bad_words)) if bad_words else F.lit(False)
+    words = "(?i)" + "|".join(page_words)
+    n_words = F.regexp_count(F.col(html), F.lit(words)) if html and page_words else F.lit(0)
+    signs = F.col("path").rlike(words) | (F.col("n_words") >= words_from) if page_words else F.lit(False)
     parsed = materialize(
-        pages.select(F.col(page_id).alias("page_id"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
+        pages.select(F.col(page_id).alias("page_id"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"), F.coalesce(n_words, F.lit(0)).alias("n_words"))
         .withColumn("hit", hit)
         .select(
             "page_id", "host", "path", F.col("hit.rule").alias("rule"), F.col("hit.verdict").alias("ruled"),
-            F.when(F.col("hit").isNotNull(), F.col("hit.verdict") == "block").when(spam, F.lit(True)).alias("bad"),
+            F.when(~F.col("hit.rule").rlike("/."), F.col("hit.verdict") == "block").otherwise(spam | signs).alias("bad"),
+            F.when(spam, F.lit(1.0)).otherwise(F.lit(0.5)).alias("prior"),
         ),
         "url_templates",
     )

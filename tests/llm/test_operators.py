@@ -22,7 +22,7 @@ from pitwall.llm import (
     source_mixing,
     url_templates,
 )
-from pitwall.llm.queries import SPAM_WORDS, URL_RULES
+from pitwall.llm.queries import SPAM_PAGE_WORDS, SPAM_WORDS, URL_RULES
 from pitwall.llm.word_tokenizer import word_tokenizer
 from tests.llm.conftest import SCHEMA, made_up_text, rows_of
 
@@ -59,6 +59,22 @@ def test_templates_of_bad_pages_are_rejected(spark):
     }
 
 
+def test_thin_templates_are_judged_like_their_host(spark):
+    urls = ["http://casino-win.example.org/en/1", "http://casino-win.example.org/es/2.html", "http://m.ads-track.example.com/en/3", "http://spam-farm.example.com/a/b/c"]
+    # German pages are blocked by a rule, which says nothing about the others.
+    urls += [f"http://fine.example.com/de/{i}" for i in range(30)] + ["http://fine.example.com/en/1", "http://downloads.example.com/en/1"]
+    rows = url_templates.filter_urls(url_frame(spark, urls), URL_RULES, SPAM_WORDS).collect()
+    assert {r["page_id"] for r in rows if r["verdict"] == "allow"} == {34, 35}
+
+
+def test_pages_show_which_templates_are_bad(spark):
+    # Made-up pages: a host without a telling name has spam in one folder; its other pages are fine.
+    pages = [(i, f"http://plain.example.com/{'offers' if i % 2 else 'news'}/{i}", "Casino! casino, CASINO" if i % 2 and i > 1 else "a casino burnt down") for i in range(40)]
+    frame = spark.createDataFrame([*pages, (40, "http://plain.example.com/offers/40", None)], "page_id long, url string, html string")
+    rows = url_templates.filter_urls(frame, (), SPAM_WORDS, html="html", page_words=SPAM_PAGE_WORDS).collect()
+    assert {r["page_id"] for r in rows if r["verdict"] == "block"} == {*range(1, 40, 2), 40}
+
+
 # --- piecewise hashes
 
 
