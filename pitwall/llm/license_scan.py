@@ -2,7 +2,8 @@
 
 A text is reduced to its words. Every licence has a keyword and a pattern for
 its name, and each way of stating a licence is a signature, from an explicit
-identifier down to the bare name. A rule runs only where its keyword occurs.
+identifier down to the bare name. Licence texts without a name are known by
+their own sentences. A rule runs only where its keyword occurs.
 Where detections overlap, one that lies within another is dropped, so
 ``GNU Lesser General Public License`` is not also reported under the names it
 contains; of equal spans the earlier signature stays.
@@ -73,6 +74,48 @@ LICENSES = (
     ("cc-by-nc", "commons", "creative commons attribution non ?commercial"),
 )
 
+_V = "(?: version)? ?v?"
+_LATER = "(?: only| or later)?"
+#: Short names and SPDX identifiers: label, start of the first word that tells them, and pattern.
+SHORT_NAMES = (
+    ("gpl-2.0", "gpl", f"(?:gnu )?gpl{_V}2(?: 0)?{_LATER}"),
+    ("gpl-3.0", "gpl", f"(?:gnu )?gpl{_V}3(?: 0)?{_LATER}"),
+    ("gpl", "gpl", f"(?:gnu )?gpl(?:{_V}1(?: 0)?{_LATER})?"),
+    ("lgpl", "lgpl", f"(?:gnu )?lgpl(?:{_V}[23](?: [01])?{_LATER})?"),
+    ("agpl", "agpl", f"(?:gnu )?agpl(?:{_V}[13](?: 0)?{_LATER})?"),
+    ("gfdl", "gfdl", f"(?:gnu )?gfdl(?:{_V}1(?: [1-3])?{_LATER})?"),
+    ("mpl-1.1", "mpl", f"mpl{_V}1(?: [01])?"),
+    ("mpl-2.0", "mpl", f"mpl(?:{_V}2(?: 0)?)?"),
+    ("epl", "epl", f"epl(?:{_V}[12](?: 0)?)?"),
+    ("eupl", "eupl", f"eupl(?:{_V}1(?: [0-2])?)?"),
+    ("cddl", "cddl", f"cddl(?:{_V}1(?: [01])?)?"),
+    ("cpl", "cpl", f"cpl(?:{_V}1(?: 0)?)?"),
+    ("bsl-1.0", "bsl", f"bsl{_V}1 0"),
+    ("0bsd", "0bsd", "0bsd"),
+    ("ofl-1.1", "ofl", f"ofl(?:{_V}1(?: 1)?)?"),
+    ("psf", "psf", "psf(?: 2 0)?"),
+    ("psf", "python", "python 2 0(?: 1)?"),
+    ("ms-pl", "ms", "ms pl"),
+    ("ms-rl", "ms", "ms rl"),
+    ("afl", "afl", f"afl(?:{_V}[1-3](?: [0-2])?)?"),
+    ("osl", "osl", f"osl(?:{_V}[1-3](?: [01])?)?"),
+    ("lppl", "lppl", f"lppl(?:{_V}1(?: [0-3][ac]?)?)?"),
+    ("odbl", "odbl", f"odbl(?:{_V}1(?: 0)?)?"),
+)
+#: Short names that state a licence without any word around them.
+BARE = ("gpl", "lgpl", "agpl")
+
+#: Sentences that only the body of a licence has: label, keyword, and pattern.
+BODIES = (
+    ("bsl-1.0", "hereby", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("mit", "hereby", "permission is hereby granted free of charge(?! to any person or organization)(?: to any person obtaining a copy)?"),
+    ("isc", "hereby", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms"),
+    ("bsd-3-clause", "endorse", "may be used to endorse or promote products derived from this software"),
+    ("zlib", "implied", "this software is provided as is without any express or implied warranty"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+)
+
 #: Ways to state a licence, most explicit first: pattern around the name, and how sure it is.
 SIGNATURES = (
     ("spdx license identifier {name}", 1.0),
@@ -86,10 +129,13 @@ SIGNATURES = (
 
 def signature_rules() -> list[tuple[str, str, str, int, float]]:
     """All rules in order: keyword, pattern, label, priority, score."""
-    stated = [(pattern, score, *licence) for pattern, score in SIGNATURES for licence in LICENSES]
+    names = [(label, f" {keyword} ", name) for label, keyword, name in LICENSES]
+    names += [(label, f" {start}", name) for label, start, name in SHORT_NAMES]
+    stated = [(label, keyword, pattern.format(name=name), score) for pattern, score in SIGNATURES for label, keyword, name in names]
+    stated += [(label, f" {keyword} ", sentence, 0.95) for label, keyword, sentence in BODIES]
+    stated += [(label, f" {start}", name, 0.5) for label, start, name in SHORT_NAMES if start in BARE]
     return [
-        (f" {keyword} ", f"(?<= ){pattern.format(name=name)}(?= )", label, order, score)
-        for order, (pattern, score, label, keyword, name) in enumerate(stated)
+        (keyword, f"(?<= ){pattern}(?= )", label, order, score) for order, (label, keyword, pattern, score) in enumerate(stated)
     ]
 
 
@@ -157,7 +203,7 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
             F.col(doc_id).alias("doc_id"),
             F.regexp_count(whole, F.lit(_WORD_ANY_CASE)).cast("long").alias("n_words"),
             # Every signature and phrase has a word that contains these letters.
-            F.when(whole.rlike("(?i)licen|spdx|released|distributed|published|available|provided"), F.regexp_extract_all(lower_ascii(whole), F.lit(WORD), F.lit(0))).alias("split"),
+            F.when(whole.rlike("(?i)licen|spdx|released|distributed|published|available|provided|gpl|hereby|redistribution|endorse"), F.regexp_extract_all(lower_ascii(whole), F.lit(WORD), F.lit(0))).alias("split"),
         )
         .withColumn("words", F.concat(F.lit(" "), F.array_join("split", " "), F.lit(" ")))
         .withColumn("base", F.flatten(F.transform(phrases, lambda p: F.transform(

@@ -312,6 +312,26 @@ def test_license_statements(spark):
     assert rows[6]["n_words"] == 0 and rows[6]["labels"] == ""
 
 
+def test_short_names_and_licence_bodies(spark):
+    # Made-up notices around well-known identifiers and sentences.
+    expected = {
+        "SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2.0",
+        "// SPDX-License-Identifier: LGPL-2.1": "lgpl",
+        "SPDX-License-Identifier: AGPL-3.0-only": "agpl",
+        "SPDX-License-Identifier: MPL-2.0": "mpl-2.0",
+        "SPDX-License-Identifier: EPL-2.0": "epl",
+        "licensed under the GPL v2": "gpl-2.0",
+        "Covered by the GPLv3+.": "gpl-3.0",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy": "bsl-1.0",
+        "Redistribution and use in source and binary forms, with or without": "bsd",
+        "An example of a simple sample, provided as it is": "",
+    }
+    rows = license_scan.scan_licenses(spark.createDataFrame(rows_of(list(expected)), SCHEMA)).collect()
+    assert {list(expected)[r["doc_id"]]: r["labels"] for r in rows} == expected
+    assert all((r["score"] > 0) == (r["labels"] != "") for r in rows)
+
+
 def test_license_odd_rows(odd_documents, no_documents):
     assert license_scan.scan_licenses(odd_documents).count() == 13
     assert license_scan.scan_licenses(no_documents).count() == 0
