@@ -7,30 +7,18 @@ cutting longer ones, and which share of documents is shorter.
 
 from __future__ import annotations
 
-import base64
 import os
 from collections.abc import Sequence
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.byte_tokenizer import byte_tokenizer
 from pitwall.llm.common import running_total
 from pitwall.session import materialize
 
-#: How text is split before byte pairs are merged.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-@lru_cache(maxsize=1)
-def _encoding(path: str) -> tiktoken.Encoding:
-    with open(path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("lengths", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-
 
 def length_histogram(docs: DataFrame, tokenizer: str | None = None, text: str = "text") -> DataFrame:
     """One row per encoded length that occurs, with the answers for a limit of that length.
@@ -42,13 +30,14 @@ def length_histogram(docs: DataFrame, tokenizer: str | None = None, text: str =
     within), ``tokens_truncated`` (all tokens left if longer documents are cut
     to this length), ``tokens_lost`` and ``quantile`` (share of documents
     within). NULL and empty texts have length 0; repeated rows count each. An
-    empty table gives no rows. Other columns of ``docs`` are ignored.
+    empty table gives no rows. Texts of any length are encoded whole, long runs
+    of white space included. Other columns of ``docs`` are ignored.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
     @F.pandas_udf("long")
     def encoded_length(texts: pd.Series) -> pd.Series:
-        encode = _encoding(path).encode_ordinary
+        encode = byte_tokenizer(path).encode
         return pd.Series(np.fromiter((len(encode(t)) if t else 0 for t in texts), np.int64, len(texts)))
 
     histogram = materialize(

@@ -14,6 +14,7 @@ from pitwall.llm import (
     piecewise_hash,
     simhash,
     source_mixing,
+    token_alignment,
     url_templates,
 )
 
@@ -85,3 +86,8 @@ def license_statements(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from the labelled ones."""
     return language_id.identify_languages(_table(spark, folder, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document."""
+    return token_alignment.alignment_statistics(_table(spark, folder, "documents"))

@@ -26,7 +26,7 @@ _END = "\x7f"
 _KNOWN = 1_000_000
 
 
-def _byte_names() -> dict[str, int]:
+def byte_names() -> dict[str, int]:
     """Byte-level vocabularies write printable bytes as themselves and the others from U+0100 on."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
@@ -39,7 +39,7 @@ def word_tokenizer(path: str) -> Callable[[str], np.ndarray]:
     whole = Tokenizer.from_file(path)
     with open(path, encoding="utf-8") as file:
         model = json.load(file)["model"]
-    vocab, names = model["vocab"], _byte_names()
+    vocab, names = model["vocab"], byte_names()
     ranks: dict[bytes, int] = {}
     ids: list[int] = []
 
