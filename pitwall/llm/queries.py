@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitwall.llm import (
     best_fit_packing,
     host_quality,
     language_id,
     length_histogram,
+    lexical_search,
     license_scan,
     line_spread,
     piecewise_hash,
+    secret_scan,
     simhash,
     source_mixing,
     token_alignment,
@@ -91,3 +94,24 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers overlap in every document."""
     return token_alignment.alignment_statistics(_table(spark, folder, "documents"))
+
+
+def secret_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents hold secrets, and how many of each kind the fixed patterns find."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(kind: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"] == kind)
+
+    return secret_scan.scan_secrets(_table(spark, folder, "documents")).select(
+        "doc_id",
+        *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS],
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != secret_scan.TAGGED)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that come closest to each benchmark item by their words."""
+    return lexical_search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
