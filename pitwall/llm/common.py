@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +22,35 @@ def text_key(*columns: Column) -> Column:
     return F.xxhash64(*columns)
 
 
+def merged_before(values: Column, merge: Callable[[Column, Column], Column], start: Column, part: int = 256) -> Column:
+    """For each element of an array column: all earlier ones merged, beginning with ``start``.
+
+    ``merge`` must be associative. Appending to one array for every element
+    would take time with the square of its length, so results are collected in
+    parts and each part begins with what the parts before it come to.
+    """
+    def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+        return F.transform(F.array(value), use)[0]
+
+    def inside(own: Column, before: Column) -> Column:
+        state = F.struct(before.alias("merged"), F.slice(F.array(start), 1, 0).alias("done"))
+        return F.aggregate(
+            own, state,
+            lambda s, v: F.struct(merge(s["merged"], v).alias("merged"), F.array_append(s["done"], s["merged"]).alias("done")),
+            lambda s: s["done"],
+        )
+
+    def cut(all_values: Column) -> Column:
+        last = F.floor(F.greatest(F.size(all_values) - 1, F.lit(0)) / part).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(all_values, i * part + 1, F.lit(part)))
+
+    # Binding a value to a name keeps it from being computed again for every element.
+    return bind(values, lambda all_values: bind(cut(all_values), lambda own: bind(
+        F.transform(own, lambda one: F.aggregate(one, start, merge)),
+        lambda totals: F.flatten(F.transform(own, lambda one, i: inside(one, F.aggregate(F.slice(totals, 1, i), start, merge)))),
+    )))
+
+
 def running_total(
     df: DataFrame,
     value: str,

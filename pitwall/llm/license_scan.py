@@ -14,12 +14,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.common import merged_before
 from pitwall.llm.url_templates import lower_ascii
 
 #: Characters of words once A-Z are lower case.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
+#: Stands between a word and its number; no word has it.
+_NUMBER = "\x01"
+
 #: Phrases reported at every place, whatever else is found there.
 PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
 
@@ -129,35 +133,24 @@ SIGNATURES = (
 
 def signature_rules() -> list[tuple[str, str, str, int, float]]:
     """All rules in order: keyword, pattern, label, priority, score."""
-    names = [(label, f" {keyword} ", name) for label, keyword, name in LICENSES]
+    names = [(label, f" {keyword}{_NUMBER}", name) for label, keyword, name in LICENSES]
     names += [(label, f" {start}", name) for label, start, name in SHORT_NAMES]
     stated = [(label, keyword, pattern.format(name=name), score) for pattern, score in SIGNATURES for label, keyword, name in names]
-    stated += [(label, f" {keyword} ", sentence, 0.95) for label, keyword, sentence in BODIES]
+    stated += [(label, f" {keyword}{_NUMBER}", sentence, 0.95) for label, keyword, sentence in BODIES]
     stated += [(label, f" {start}", name, 0.5) for label, start, name in SHORT_NAMES if start in BARE]
-    return [
-        (keyword, f"(?<= ){pattern}(?= )", label, order, score) for order, (label, keyword, pattern, score) in enumerate(stated)
-    ]
+    return [(keyword, numbered_pattern(pattern), label, order, score) for order, (label, keyword, pattern, score) in enumerate(stated)]
 
 
-def _spaces(text: Column) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
+def numbered_pattern(pattern: str) -> str:
+    """A pattern of words as it reads where every word is followed by its number."""
+    return f"(?<= ){pattern.replace(' ', f'(?:{_NUMBER}[0-9]+ )')}{_NUMBER}[0-9]+(?= )"
 
 
 def _places(words: Column, pattern: Column) -> Column:
-    """(first, last) word of every match in ``words``, which has one space before, between and after words."""
-    between, hits = F.split(words, pattern, -1), F.regexp_extract_all(words, pattern, F.lit(0))
-    start = F.struct(F.lit(-1).alias("at"), F.expr("array()").cast("array<struct<first:int,last:int>>").alias("found"))
-
-    def step(done: Column, pair: Column) -> Column:
-        first = done["at"] + _spaces(pair["between"])
-        last = first + _spaces(pair["hit"])
-        return F.struct(
-            last.alias("at"),
-            F.when(pair["hit"].isNull(), done["found"])
-            .otherwise(F.array_append(done["found"], F.struct(first.alias("first"), last.alias("last")))).alias("found"),
-        )
-
-    return F.aggregate(F.arrays_zip(between.alias("between"), hits.alias("hit")), start, step, lambda done: done["found"])
+    """(first, last) word of every match in ``words``."""
+    return F.transform(F.regexp_extract_all(words, pattern, F.lit(0)), lambda hit: F.struct(
+        F.regexp_extract(hit, f"{_NUMBER}([0-9]+)", 1).cast("int").alias("first"), F.substring_index(hit, _NUMBER, -1).cast("int").alias("last"),
+    ))
 
 
 def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -168,12 +161,13 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     counted from 0; NULL without one), ``base_labels``, ``labels`` (all, sorted
     and joined by commas), ``score`` (of the surest statement; 0 without one)
     and ``detections`` (first, last, label of each statement that stands), one
-    row per row of ``docs``. A NULL text counts as empty. Nothing is shuffled.
+    row per row of ``docs``. A NULL text counts as empty. Texts are read whole, in
+    time that grows with their length and hits. Nothing is shuffled.
     Other columns of ``docs`` are ignored.
     """
     rule_type = "array<struct<keyword:string,pattern:string,label:string,priority:int,score:double>>"
     rules = F.array(*[F.struct(*map(F.lit, r)) for r in signature_rules()]).cast(rule_type)
-    phrases = F.array(*[F.struct(F.lit(f"(?<= ){p}(?= )"), F.lit(label)) for p, label in PHRASES]).cast("array<struct<pattern:string,label:string>>")
+    phrases = F.array(*[F.struct(F.lit(numbered_pattern(p)), F.lit(label)) for p, label in PHRASES]).cast("array<struct<pattern:string,label:string>>")
 
     def detect(rule: Column) -> Column:
         return F.transform(
@@ -184,18 +178,11 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
             ),
         )
 
-    def keep(done: Column, hit: Column) -> Column:
-        """Hits come by start, longest first: one that ends no later than an earlier one lies within it."""
-        last = -hit["back"]
-        return F.when(last <= done["last"], done).otherwise(F.struct(
-            last.alias("last"),
-            F.array_append(done["kept"], F.struct(
-                hit["first"].alias("first"), last.alias("last"), hit["label"].alias("label"), hit["score"].alias("score"),
-            )).alias("kept"),
-        ))
-
-    nothing = F.struct(
-        F.lit(-1).alias("last"), F.expr("array()").cast("array<struct<first:int,last:int,label:string,score:double>>").alias("kept")
+    # Hits come by start, longest first: one that ends no later than an earlier one lies within it.
+    ends = F.transform("hits", lambda hit: -hit["back"])
+    standing = F.transform(
+        F.filter(F.arrays_zip(F.col("hits").alias("hit"), merged_before(ends, lambda a, b: F.greatest(a, b), F.lit(-1)).alias("before")), lambda z: -z["hit"]["back"] > z["before"]),
+        lambda z: F.struct(z["hit"]["first"].alias("first"), (-z["hit"]["back"]).alias("last"), z["hit"]["label"].alias("label"), z["hit"]["score"].alias("score")),
     )
     whole = F.coalesce(F.col(text), F.lit(""))
     scanned = (
@@ -205,11 +192,11 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
             # Every signature and phrase has a word that contains these letters.
             F.when(whole.rlike("(?i)licen|spdx|released|distributed|published|available|provided|gpl|hereby|redistribution|endorse"), F.regexp_extract_all(lower_ascii(whole), F.lit(WORD), F.lit(0))).alias("split"),
         )
-        .withColumn("words", F.concat(F.lit(" "), F.array_join("split", " "), F.lit(" ")))
+        .withColumn("words", F.concat(F.lit(" "), F.array_join(F.transform("split", lambda w, i: F.concat(w, F.lit(_NUMBER), i)), " "), F.lit(" ")))
         .withColumn("base", F.flatten(F.transform(phrases, lambda p: F.transform(
             _places(F.col("words"), p["pattern"]), lambda at: F.struct(at["first"].alias("first"), p["label"].alias("label"))))))
         .withColumn("hits", F.sort_array(F.flatten(F.transform(F.filter(rules, lambda r: F.contains(F.col("words"), r["keyword"])), detect))))
-        .withColumn("detections", F.aggregate("hits", nothing, keep, lambda done: done["kept"]))
+        .withColumn("detections", standing)
     )
     empty = F.expr("array()").cast("array<string>")
     base_labels = F.coalesce(F.array_distinct(F.transform("base", lambda b: b["label"])), empty)

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.common import merged_before
 from pitwall.session import materialize
 
 #: A rule is (verdict, host, path): it fits the host and its subdomains where the url's path starts with ``path``.
@@ -100,19 +101,26 @@ def judge_templates(
             F.transform("segments", lambda s, i: F.when(F.array_contains("varying", i), F.lit("*")).otherwise(s))
         ),
     )
+    # A branch is known by a hash of the segments that lead to it, so long paths do not carry all their beginnings.
+    steps = F.transform("template", lambda segment, i: F.xxhash64(i, segment))
     nodes = materialize(
-        templates.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")),
+        templates.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
+        .select(
+            "host", F.xxhash64("template").alias("leaf"), "labelled", "bad",
+            merged_before(F.concat(steps, F.array(F.lit(0).cast("long"))), lambda a, b: a.bitwiseXOR(b), F.lit(0).cast("long")).alias("branches"),
+        ),
         "url_templates",
     )
+    parents_of = F.concat(F.array(F.lit(None).cast("long")), F.slice("branches", F.lit(1), F.size("branches") - 1))
     tree = materialize(
         nodes.where("labelled > 0")
-        .select("host", "labelled", "bad", "template", F.explode(F.sequence(F.lit(0), F.size("template"))).alias("depth"))
-        .groupBy("host", F.slice("template", F.lit(1), F.col("depth")).alias("branch"))
+        .select("host", "labelled", "bad", F.posexplode(F.arrays_zip(F.col("branches").alias("branch"), parents_of.alias("parent"))).alias("depth", "b"))
+        .groupBy("host", "depth", "b.branch", "b.parent")
         .agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")),
         "url_templates",
     )
     parents = tree.select(
-        "host", F.col("branch").alias("parent"), F.col("labelled").alias("all_labelled"), F.col("bad").alias("all_bad")
+        "host", (F.col("depth") + 1).alias("depth"), F.col("branch").alias("parent"), F.col("labelled").alias("all_labelled"), F.col("bad").alias("all_bad")
     )
     # Compare each branch with the rest of its siblings: two shares differ if their z score is large.
     others, others_bad = F.col("all_labelled") - F.col("labelled"), F.col("all_bad") - F.col("bad")
@@ -120,28 +128,17 @@ def judge_templates(
     error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("labelled") + 1 / F.nullif(others, F.lit(0))))
     gap = F.abs(F.col("bad") / F.col("labelled") - others_bad / F.nullif(others, F.lit(0)))
     merged = F.coalesce(gap <= similar * error, F.lit(False))
-    judged = (
-        tree.where(F.size("branch") > 0)
-        .withColumn("parent", F.slice("branch", F.lit(1), F.size("branch") - 1))
-        .join(parents, ["host", "parent"])
-        .select(
-            "host",
-            F.col("branch").alias("template"),
-            F.when(merged, F.col("all_bad")).otherwise(F.col("bad")).alias("near_bad"),
-            F.when(merged, F.col("all_labelled")).otherwise(F.col("labelled")).alias("near_labelled"),
-        )
-        .unionByName(
-            tree.where(F.size("branch") == 0).select(
-                "host", F.col("branch").alias("template"), F.col("bad").alias("near_bad"), F.col("labelled").alias("near_labelled")
-            )
-        )
+    # The host itself has no branch above it and counts as it is.
+    judged = tree.join(parents, ["host", "depth", "parent"], "left").select(
+        "host", "depth", "branch",
+        F.when(merged, F.col("all_bad")).otherwise(F.col("bad")).alias("near_bad"),
+        F.when(merged, F.col("all_labelled")).otherwise(F.col("labelled")).alias("near_labelled"),
     )
     # The labelled branches that lead to each template, from the host down.
     chains = (
-        nodes.select("host", "template", F.explode(F.sequence(F.lit(0), F.size("template"))).alias("depth"))
-        .withColumn("branch", F.slice("template", F.lit(1), F.col("depth")))
-        .join(judged.withColumnRenamed("template", "branch"), ["host", "branch"])
-        .groupBy("host", "template")
+        nodes.select("host", "leaf", F.posexplode("branches").alias("depth", "branch"))
+        .join(judged, ["host", "depth", "branch"])
+        .groupBy("host", "leaf")
         .agg(F.sort_array(F.collect_list(F.struct("depth", "near_bad", "near_labelled"))).alias("chain"))
     )
 
@@ -151,8 +148,8 @@ def judge_templates(
 
     purity = F.coalesce(F.aggregate("chain", F.col("prior"), smoothed), F.col("prior"))
     return (
-        templates.select("host", "segments", "template", "prior")
-        .join(chains, ["host", "template"], "left")
+        templates.select("host", "segments", "template", "prior", F.xxhash64("template").alias("leaf"))
+        .join(chains, ["host", "leaf"], "left")
         .select(
             "host",
             "segments",
@@ -182,7 +179,9 @@ def filter_urls(
     rest. Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict``
     (``allow`` or ``block``), ``template`` and ``purity``, one row per row of
     ``pages``. A NULL url, or one without ``://``, has an empty host and path
-    and is allowed. Other columns of ``pages`` are ignored.
+    and is allowed. Repeated rows are judged each, paths are read whole however
+    many segments they have, and an empty table gives no rows. Other columns of
+    ``pages`` are ignored.
     """
     hit = matching_rule(F.col("host"), F.col("path"), rules)
     spam = F.col("host").rlike("|".join(bad_words)) if bad_words else F.lit(False)

@@ -75,6 +75,55 @@ def test_pages_show_which_templates_are_bad(spark):
     assert {r["page_id"] for r in rows if r["verdict"] == "block"} == {*range(1, 40, 2), 40}
 
 
+def test_odd_urls(spark):
+    deep = "http://deep.example.com" + "/a/b" * 25_000
+    urls = [deep, deep + "?x", None, None, "", "://", "http://HOST", "http://host/?", "http://deep.example.com/a/b"]
+    rows = url_templates.filter_urls(url_frame(spark, urls), URL_RULES, SPAM_WORDS).collect()
+    assert len(rows) == len(urls) and {r["verdict"] for r in rows} == {"allow"}
+    assert {r["path"] for r in rows if r["page_id"] < 2} == {"/a/b" * 25_000}
+    assert url_templates.filter_urls(url_frame(spark, urls).limit(0), URL_RULES, SPAM_WORDS).count() == 0
+
+
+def plain_purity(urls, bad, prior, smoothing=1.0, similar=1.96):
+    """The smoothed share of bad pages of each path of one host, by walking the tree of its segments."""
+    paths = [tuple(s for s in u.split("/") if s) for u in urls]
+
+    def counts(branch):
+        own = [b for p, b in zip(paths, bad) if p[:len(branch)] == branch and b is not None]
+        return sum(own), len(own)
+
+    def purity(path):
+        share = prior
+        for depth in range(len(path) + 1):
+            n_bad, n = counts(path[:depth])
+            if not n:
+                break
+            if depth:
+                all_bad, all_n = counts(path[:depth - 1])
+                rest = all_n - n
+                if rest:
+                    pooled = all_bad / all_n
+                    error = (pooled * (1 - pooled) * (1 / n + 1 / rest)) ** 0.5
+                    if abs(n_bad / n - (all_bad - n_bad) / rest) <= similar * error:
+                        n_bad, n = all_bad, all_n
+            weight = smoothing * (1 if depth else 2)
+            share = (n_bad + weight * share) / (n + weight)
+        return share
+
+    return {u: purity(p) for u, p in zip(urls, paths)}
+
+
+def test_purity_equals_plain_version(spark):
+    rng = np.random.default_rng(8)
+    urls = ["/" + "/".join(rng.choice(["a", "b", "c"], rng.integers(0, 5))) for _ in range(300)]
+    bad = [None if rng.random() < 0.3 else bool(rng.random() < (0.9 if u.startswith("/a/b") else 0.2)) for u in urls]
+    frame = spark.createDataFrame([("h", u, b, 0.5) for u, b in zip(urls, bad)], "host string, path string, bad boolean, prior double")
+    found = {r["template"].rstrip("/") or "/": r["purity"] for r in url_templates.judge_templates(frame).collect()}
+    expected = plain_purity(urls, bad, 0.5)
+    assert {u.rstrip("/") or "/" for u in urls} == set(found)
+    assert all(abs(found[u.rstrip("/") or "/"] - share) < 1e-9 for u, share in expected.items())
+
+
 # --- piecewise hashes
 
 
@@ -218,9 +267,15 @@ def test_line_spread_odd_rows(odd_documents, no_documents):
 # --- token counts
 
 
+def test_long_white_space_is_counted(spark):
+    texts = ["a" + " " * 5_000_000 + "b", "\n" * 2_000_000]
+    frame = spark.createDataFrame(rows_of(texts), SCHEMA)
+    assert {r["length"] for r in length_histogram.length_histogram(frame).collect()} == {5_000_001, 1_000_000}
+
+
 def test_histogram_answers_every_limit(odd_documents, no_documents):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    lengths = [len(length_histogram._encoding(path).encode_ordinary(r["text"] or "")) for r in odd_documents.collect()]
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    lengths = [len(whole.encode(r["text"] or "", add_special_tokens=False).ids) for r in odd_documents.collect()]
     histogram = length_histogram.length_histogram(odd_documents)
     for r in histogram.collect():
         limit = r["length"]
@@ -332,6 +387,35 @@ def test_short_names_and_licence_bodies(spark):
     assert all((r["score"] > 0) == (r["labels"] != "") for r in rows)
 
 
+def test_long_lists_of_licences(spark):
+    # A made-up text that names one licence 100,000 times.
+    frame = spark.createDataFrame(rows_of(["x " + "mit license " * 100_000]), SCHEMA)
+    row = license_scan.scan_licenses(frame).select("n_base", "first_word", "last_word", "labels").first()
+    assert tuple(row) == (100_000, 1, 199_999, "mit")
+
+
+def test_statements_equal_plain_version(spark):
+    """Every rule by Python's own matcher; hits inside an earlier one fall away."""
+    rng = np.random.default_rng(6)
+    parts = "licensed released under the terms of mit apache bsd 2 3 0 clause gnu general lesser public license licence version gpl v2 cc by sa spdx identifier and x".split()
+    texts = [" ".join(rng.choice(parts, 40)) for _ in range(150)]
+    rules = license_scan.signature_rules()
+    rows = {r["doc_id"]: r for r in license_scan.scan_licenses(spark.createDataFrame(rows_of(texts), SCHEMA)).collect()}
+    for i, text in enumerate(texts):
+        numbered = " " + " ".join(f"{w}\x01{n}" for n, w in enumerate(text.split())) + " "
+        hits = []
+        for _, pattern, label, order, score in rules:
+            for hit in [m[0] for m in re.finditer(pattern, numbered)]:
+                places = [int(n) for n in re.findall(r"\x01([0-9]+)", hit)]
+                hits.append((places[0], -places[-1], order, label))
+        standing, last = [], -1
+        for first, back, _, label in sorted(hits):
+            if -back > last:
+                standing.append((first, -back, label))
+                last = -back
+        assert [(d["first"], d["last"], d["label"]) for d in rows[i]["detections"]] == standing
+
+
 def test_license_odd_rows(odd_documents, no_documents):
     assert license_scan.scan_licenses(odd_documents).count() == 13
     assert license_scan.scan_licenses(no_documents).count() == 0
