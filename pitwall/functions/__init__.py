@@ -5,6 +5,7 @@ from pitwall.functions.numeric import (
     COMPARE_DECIMALS,
     best_label,
     integral,
+    lenient_number,
     round6,
     snapped,
 )
@@ -20,6 +21,7 @@ __all__ = [
     "exact_quantile",
     "integral",
     "interval_seconds",
+    "lenient_number",
     "rank_by",
     "round6",
     "snapped",

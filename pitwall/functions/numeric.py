@@ -21,6 +21,17 @@ def round6(c: Column | str) -> Column:
     return F.rint(c * F.lit(1e6)) / F.lit(1e6) + F.lit(0.0)
 
 
+# A sign, ASCII digits with at most one point among or around them, and an exponent.
+_NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+
+
+def lenient_number(text: Column | str) -> Column:
+    """The number that a text states, spaces around it aside; NULL for any other text and for values beyond a double."""
+    c = F.trim(F.col(text) if isinstance(text, str) else text)
+    value = F.when(c.rlike(_NUMBER), c.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def integral(c: Column | str) -> Column:
     """An integral double (lap counter, stint, position) as int, NULL kept."""
     c = F.col(c) if isinstance(c, str) else c

@@ -14,6 +14,7 @@ from pitwall.functions.joins import stored_small
 from pitwall.operators.ingest import RACE, championship_schedule
 
 LAP_KEY = ["Season", "RoundNumber", "SessionName", "Driver", "LapNumber"]
+RACE_DRIVER = ["Season", "RoundNumber", "RaceName", "Driver"]
 TIMES = {"LapTime": "LapTimeSec", "Sector1Time": "Sector1Sec", "Sector2Time": "Sector2Sec", "Sector3Time": "Sector3Sec"}
 #: In the order in which versions that landed at the same moment are compared.
 VERSION_COLUMNS = [
@@ -26,31 +27,60 @@ def laps_without_number(feed: DataFrame) -> DataFrame:
     return feed.where(integral("LapNumber").isNull())
 
 
+def _typed_laps(feed: DataFrame) -> DataFrame:
+    """Feed rows that belong to a lap, with native durations and whole numbers."""
+    typed = {name: duration_interval(name) for name in TIMES}
+    typed |= {name: integral(name) for name in ("LapNumber", "TyreLife", "Stint", "Position")}
+    return feed.withColumns(typed).where(F.col("LapNumber").isNotNull())
+
+
+def _null_last(name: str, value: Column) -> Column:
+    return F.struct(value.isNull().alias("missing"), value.alias("value")).alias(name)
+
+
 def current_laps(feed: DataFrame) -> DataFrame:
     """One row per lap: its row with the latest ``ReceivedAt``, whole, and how often it was delivered.
 
     Of versions that landed at the same moment the smallest stays, compared
     column by column with NULL last, so the order of the rows does not matter.
     """
-    typed = {name: duration_interval(name) for name in TIMES}
-    typed |= {name: integral(name) for name in ("LapNumber", "TyreLife", "Stint", "Position")}
-    laps = feed.withColumns(typed).where(F.col("LapNumber").isNotNull())
-
-    def null_last(name: str, value: Column) -> Column:
-        return F.struct(value.isNull().alias("missing"), value.alias("value")).alias(name)
-
     version = F.struct(
-        null_last("newest", -F.unix_micros("ReceivedAt")),
-        *[null_last(c, F.col(c)) for c in VERSION_COLUMNS],
+        _null_last("newest", -F.unix_micros("ReceivedAt")),
+        *[_null_last(c, F.col(c)) for c in VERSION_COLUMNS],
         F.col("ReceivedAt"),
     )
     return (
-        laps.groupBy(*LAP_KEY)
+        _typed_laps(feed).groupBy(*LAP_KEY)
         .agg(F.min(version).alias("v"), F.count(F.lit(1)).alias("Deliveries"))
         .select(*LAP_KEY, *[F.col(f"v.{c}.value").alias(c) for c in VERSION_COLUMNS], "v.ReceivedAt", "Deliveries")
     )
 
 
+def lap_history(feed: DataFrame) -> DataFrame:
+    """Every version of every lap with the time for which it was the current one.
+
+    A version is what landed at one moment, chosen among rows of that moment as
+    in :func:`current_laps`. ``Changed`` tells versions that differ from the one
+    before from mere repeats. Repeats are merged before the shuffle, and each
+    lap's versions are put in order on their own.
+    """
+    one = F.min(F.struct(*[_null_last(c, F.col(c)) for c in VERSION_COLUMNS])).alias("v")
+    versions = _typed_laps(feed).groupBy(*LAP_KEY, F.col("ReceivedAt").alias("ValidFrom")).agg(one)
+    order = Window.partitionBy(*LAP_KEY).orderBy("ValidFrom")
+    number = F.row_number().over(order)
+    return versions.select(
+        *LAP_KEY, number.cast("int").alias("Version"), *[F.col(f"v.{c}.value").alias(c) for c in VERSION_COLUMNS], "ValidFrom",
+        F.lead("ValidFrom").over(order).alias("ValidTo"),
+        F.when(number > 1, ~F.lag("v").over(order).eqNullSafe(F.col("v"))).alias("Changed"),
+    )
+
+
+def laps_at(history: DataFrame, moment: Column) -> DataFrame:
+    """The lap table as it stood at ``moment``, from a lap history."""
+    valid = (F.col("ValidFrom") <= moment) & (F.col("ValidTo").isNull() | (F.col("ValidTo") > moment))
+    return history.where(valid).select(*LAP_KEY, *[c for c in history.columns if c in (*VERSION_COLUMNS, *TIMES.values())], F.col("ValidFrom").alias("ReceivedAt"))
+
+
 def times_in_seconds(laps: DataFrame) -> DataFrame:
     """The native durations of current laps as seconds."""
     return laps.select(*[interval_seconds(c).alias(TIMES[c]) if c in TIMES else F.col(c) for c in laps.columns])
@@ -78,23 +108,26 @@ def race_lap_chart(race_laps: DataFrame) -> DataFrame:
     )
 
 
-def race_tyre_strategy(race_laps: DataFrame) -> DataFrame:
-    """Compounds that each driver ran in each race, in order, and for how many laps.
+def race_stints(race_laps: DataFrame) -> DataFrame:
+    """One row per driver, race and stint: its compound and its number of laps (``Laps``).
 
     A stint's compound is the most frequent one of its laps in upper case, ties
     to the first by name; NULL if none is known.
     """
-    driver = ["Season", "RoundNumber", "RaceName", "Driver"]
     compound = F.when(F.col("Compound").isNotNull(), F.struct((-F.col("n")).alias("n"), "Compound"))
-    stints = (
+    return (
         race_laps.where(F.col("Stint").isNotNull())
-        .groupBy(*driver, "Stint", F.upper("Compound").alias("Compound"))
+        .groupBy(*RACE_DRIVER, "Stint", F.upper("Compound").alias("Compound"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy(*driver, "Stint")
+        .groupBy(*RACE_DRIVER, "Stint")
         .agg(F.min(compound)["Compound"].alias("Compound"), F.sum("n").alias("Laps"))
     )
+
+
+def race_tyre_strategy(race_laps: DataFrame) -> DataFrame:
+    """Compounds that each driver ran in each race, in order of :func:`race_stints`, and for how many laps."""
     in_order = F.sort_array(F.collect_list(F.struct("Stint", "Compound", "Laps")))
-    return stints.groupBy(*driver).agg(in_order.alias("s")).select(
-        *driver, F.size("s").cast("bigint").alias("Stints"),
+    return race_stints(race_laps).groupBy(*RACE_DRIVER).agg(in_order.alias("s")).select(
+        *RACE_DRIVER, F.size("s").cast("bigint").alias("Stints"),
         F.col("s.Compound").alias("Compounds"), F.col("s.Laps").alias("StintLaps"),
     )

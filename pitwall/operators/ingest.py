@@ -67,6 +67,13 @@ def fetch_laps(
     One output row per kept feed row; repeated rows stay. RaceName and Circuit
     both carry the event name; Location and Country come from the calendar.
     """
+    return fetch_numbered_laps(feed, calendar, sessions, ratio).drop("RoundNumber")
+
+
+def fetch_numbered_laps(
+    feed: DataFrame, calendar: DataFrame, sessions: Sequence[str] = SESSION_TYPES, ratio: float = QUICK_RATIO
+) -> DataFrame:
+    """The raw lap table with the number of each lap's round."""
     schedule = stored_small(championship_schedule(calendar))
     laps = (
         feed.where(F.col("SessionName").isin(*sessions))
@@ -97,6 +104,7 @@ def fetch_laps(
         "Location",
         "Country",
         F.col("SessionName").alias("Session"),
+        "RoundNumber",
     )
 
 

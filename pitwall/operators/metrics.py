@@ -99,11 +99,19 @@ def _modal_team(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def driver_pace(base: DataFrame, by: Sequence[str] = (), profile: DataFrame | None = None) -> DataFrame:
-    """Mean normalised pace, lap count, usual team and pace rank of every driver."""
-    profile = driver_profile(base, by) if profile is None else profile
-    pace = profile.select(*by, "Driver", "AvgNormalizedPace", "TotalLaps").join(
-        driver_team(base, by).select(*by, "Driver", "Team"), [*by, "Driver"], "left"
+    """Mean normalised pace, lap count, usual team and pace rank of every driver.
+
+    Laps are added up by driver and team once. A ``profile`` that is at hand
+    gives the paces, so that they equal its other figures to the last digit.
+    """
+    keys = [*by, "Driver"]
+    cells = base.groupBy(*keys, "Team").agg(F.sum("NormalizedPace").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    best = F.min(F.struct((-F.col("_n")).alias("n"), "Team"))["Team"]
+    pace = cells.groupBy(*keys).agg(
+        best.alias("Team"), (F.sum("_sum") / F.sum("_n")).alias("AvgNormalizedPace"), F.sum("_n").alias("TotalLaps")
     )
+    if profile is not None:
+        pace = profile.select(*keys, "AvgNormalizedPace", "TotalLaps").join(pace.select(*keys, "Team"), keys, "left")
     return rank_by(pace, "AvgNormalizedPace", "PaceRank", by).select(
         *by, "Driver", "Team", "AvgNormalizedPace", "TotalLaps", "PaceRank"
     )

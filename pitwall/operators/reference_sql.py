@@ -13,7 +13,7 @@ from __future__ import annotations
 _PATTERN = r"'^(?:(\d+) days )?(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?$'"
 
 
-def _seconds(col: str) -> str:
+def duration_sql(col: str) -> str:
     def part(group: int) -> str:
         return f"regexp_extract({col}, {_PATTERN}, {group})"
 
@@ -39,10 +39,10 @@ cal AS (
 sched AS (SELECT * FROM cal WHERE RoundNumber > 0),
 feed AS (
   SELECT *,
-    {_seconds('LapTime')} AS LapTimeSec,
-    {_seconds('Sector1Time')} AS Sector1Sec,
-    {_seconds('Sector2Time')} AS Sector2Sec,
-    {_seconds('Sector3Time')} AS Sector3Sec
+    {duration_sql('LapTime')} AS LapTimeSec,
+    {duration_sql('Sector1Time')} AS Sector1Sec,
+    {duration_sql('Sector2Time')} AS Sector2Sec,
+    {duration_sql('Sector3Time')} AS Sector3Sec
   FROM session_laps
 ),
 tagged AS (
@@ -155,13 +155,13 @@ teamtrack AS (
 """
 
 
-def _with(select: str) -> str:
+def with_stages(select: str) -> str:
     return f"WITH {_STAGES.strip()}\n{select.strip()}\n"
 
 
-CHAMPIONSHIP_SCHEDULE = _with("SELECT Season, RoundNumber, EventName, Location, Country FROM sched")
+CHAMPIONSHIP_SCHEDULE = with_stages("SELECT Season, RoundNumber, EventName, Location, Country FROM sched")
 
-MISSING_SESSIONS = _with("""
+MISSING_SESSIONS = with_stages("""
 SELECT s.Season, s.RoundNumber, s.EventName, t.Session
 FROM sched s CROSS JOIN (VALUES ('Race'), ('Qualifying')) t(Session)
 WHERE NOT EXISTS (
@@ -169,13 +169,13 @@ WHERE NOT EXISTS (
   WHERE f.Season = s.Season AND f.RoundNumber = s.RoundNumber AND f.SessionName = t.Session)
 """)
 
-LAP_SECONDS = _with(f"""
+LAP_SECONDS = with_stages(f"""
 SELECT Season, RoundNumber, SessionName, Driver, {_INT.format('LapNumber')} AS LapNumber,
        LapTimeSec, Sector1Sec, Sector2Sec, Sector3Sec
 FROM feed
 """)
 
-QUICK_LAPS = _with(f"""
+QUICK_LAPS = with_stages(f"""
 SELECT f.Season, f.RoundNumber, f.SessionName, f.Driver, {_INT.format('f.LapNumber')} AS LapNumber,
        f.LapTimeSec, b.best AS SessionBestSec
 FROM feed f JOIN (SELECT Season, RoundNumber, SessionName, min(LapTimeSec) AS best
@@ -192,40 +192,40 @@ SELECT Driver, Team, {_INT.format('LapNumber')} AS LapNumber, LapTime, Sector1Ti
 FROM raw
 """
 
-RACE_LAP_FETCH = _with(_RAW_SELECT + " WHERE Session = 'Race'")
-QUALIFYING_LAP_FETCH = _with(_RAW_SELECT + " WHERE Session = 'Qualifying'")
+RACE_LAP_FETCH = with_stages(_RAW_SELECT + " WHERE Session = 'Race'")
+QUALIFYING_LAP_FETCH = with_stages(_RAW_SELECT + " WHERE Session = 'Qualifying'")
 
 _VAL_COLUMNS = f"""Season, RaceName, Session, Driver, Team, {_INT.format('LapNumber')} AS LapNumber,
        {_INT.format('Stint')} AS Stint, Compound, LapTimeSec"""
 
-ACCURATE_TIMED_LAPS = _with(f"SELECT {_VAL_COLUMNS} FROM acc")
-OUTLIER_CUTOFFS = _with("SELECT Season, Session, Rows, CutoffSec FROM cut")
-VALIDATED_LAPS = _with(f"SELECT {_VAL_COLUMNS} FROM val")
+ACCURATE_TIMED_LAPS = with_stages(f"SELECT {_VAL_COLUMNS} FROM acc")
+OUTLIER_CUTOFFS = with_stages("SELECT Season, Session, Rows, CutoffSec FROM cut")
+VALIDATED_LAPS = with_stages(f"SELECT {_VAL_COLUMNS} FROM val")
 
-LAP_IN_STINT = _with(f"""
+LAP_IN_STINT = with_stages(f"""
 SELECT Season, RaceName, Session, Driver, {_INT.format('Stint')} AS Stint,
        {_INT.format('LapNumber')} AS LapNumber, LapTimeSec, LapInStint
 FROM lis
 """)
 
-SESSION_FASTEST_LAPS = _with("""
+SESSION_FASTEST_LAPS = with_stages("""
 SELECT Season, RaceName, Session, min(LapTimeSec) AS SessionFastestLap, count(*) AS Laps,
        count(DISTINCT Driver) AS Drivers
 FROM val GROUP BY ALL
 """)
 
-NORMALIZED_PACE = _with(f"""
+NORMALIZED_PACE = with_stages(f"""
 SELECT v.Season, v.RaceName, v.Session, v.Driver, {_INT.format('v.LapNumber')} AS LapNumber,
        v.LapTimeSec, f.SessionFastestLap, v.LapTimeSec / f.SessionFastestLap AS NormalizedPace
 FROM val v JOIN fast f ON v.Season = f.Season AND v.RaceName = f.RaceName AND v.Session = f.Session
 """)
 
-LAP_TRACK_TYPES = _with("""
+LAP_TRACK_TYPES = with_stages("""
 SELECT s.Season, s.RoundNumber, s.EventName, coalesce(t.TrackType, 'Mixed') AS TrackType
 FROM sched s LEFT JOIN track_types t ON t.EventName = s.EventName
 """)
 
-VALIDATION_AUDIT = _with("""
+VALIDATION_AUDIT = with_stages("""
 SELECT r.Season, r.Session, r.RowsIn, coalesce(v.RowsOut, 0) AS RowsOut,
        r.RowsIn - coalesce(v.RowsOut, 0) AS RowsRemoved
 FROM (SELECT Season, Session, count(*) AS RowsIn FROM raw GROUP BY ALL) r
@@ -233,18 +233,18 @@ LEFT JOIN (SELECT Season, Session, count(*) AS RowsOut FROM val GROUP BY ALL) v
   ON r.Season = v.Season AND r.Session = v.Session
 """)
 
-CLEAN_LAP_TABLE = _with("SELECT * FROM clean")
+CLEAN_LAP_TABLE = with_stages("SELECT * FROM clean")
 
-DRIVER_PACE = _with("SELECT Driver, Team, AvgNormalizedPace, TotalLaps, PaceRank FROM pace")
+DRIVER_PACE = with_stages("SELECT Driver, Team, AvgNormalizedPace, TotalLaps, PaceRank FROM pace")
 
-DRIVER_TEAM = _with("SELECT Driver, Team, n AS TeamLaps, Teams FROM teamcount WHERE pick = 1")
+DRIVER_TEAM = with_stages("SELECT Driver, Team, n AS TeamLaps, Teams FROM teamcount WHERE pick = 1")
 
-TEAM_PACE = _with("""
+TEAM_PACE = with_stages("""
 SELECT Team, avg(AvgNormalizedPace) AS TeamAvgNormalizedPace, count(*) AS Drivers
 FROM pace GROUP BY Team
 """)
 
-TEAMMATE_DELTA = _with("""
+TEAMMATE_DELTA = with_stages("""
 SELECT p.Driver, p.Team, p.AvgNormalizedPace, t.TeamAvgNormalizedPace,
        p.AvgNormalizedPace - t.TeamAvgNormalizedPace AS DeltaToTeamAvg,
        p.AvgNormalizedPace - t.TeamAvgNormalizedPace AS TeamMateDelta
@@ -252,15 +252,15 @@ FROM pace p JOIN (SELECT Team, avg(AvgNormalizedPace) AS TeamAvgNormalizedPace
                   FROM pace GROUP BY Team) t ON p.Team = t.Team
 """)
 
-DRIVER_CONSISTENCY = _with("SELECT Driver, ConsistencyStdSec, ConsistencyRank FROM cons")
+DRIVER_CONSISTENCY = with_stages("SELECT Driver, ConsistencyStdSec, ConsistencyRank FROM cons")
 
-FIELD_THRESHOLDS = _with("""
+FIELD_THRESHOLDS = with_stages("""
 SELECT avg(p.AvgNormalizedPace) AS PaceThreshold, avg(c.ConsistencyStdSec) AS ConsistencyThreshold,
        count(*) AS Drivers
 FROM pace p LEFT JOIN cons c ON p.Driver = c.Driver
 """)
 
-PACE_QUADRANTS = _with("""
+PACE_QUADRANTS = with_stages("""
 SELECT p.Driver, p.AvgNormalizedPace, c.ConsistencyStdSec,
        (CASE WHEN p.AvgNormalizedPace <= (SELECT avg(AvgNormalizedPace) FROM pace)
              THEN 'Fast' ELSE 'Slow' END) || '-' ||
@@ -269,19 +269,19 @@ SELECT p.Driver, p.AvgNormalizedPace, c.ConsistencyStdSec,
 FROM pace p LEFT JOIN cons c ON p.Driver = c.Driver
 """)
 
-SESSION_PACE_SPLIT = _with("""
+SESSION_PACE_SPLIT = with_stages("""
 SELECT Driver, QualiAvgNormalizedPace, RaceAvgNormalizedPace,
        RaceAvgNormalizedPace - QualiAvgNormalizedPace AS RaceMinusQualiDelta,
        coalesce(RaceAvgNormalizedPace - QualiAvgNormalizedPace < 0, false) AS SundayOverperformer
 FROM pace0
 """)
 
-STINT_SLOPES = _with(f"""
+STINT_SLOPES = with_stages(f"""
 SELECT Season, Driver, RaceName, {_INT.format('Stint')} AS Stint, DegradationSlopeSecPerLap, StintLaps
 FROM slopes
 """)
 
-TIRE_DEGRADATION = _with("""
+TIRE_DEGRADATION = with_stages("""
 SELECT Driver, AvgDegradationSlopeSecPerLap, MedianDegradationSlopeSecPerLap,
        StintsUsedForDegradation, TireManagementRank
 FROM tyres
@@ -296,7 +296,7 @@ def _compound(code: str, suffix: str) -> str:
     )
 
 
-COMPOUND_PERFORMANCE = _with(f"""
+COMPOUND_PERFORMANCE = with_stages(f"""
 SELECT Driver, AvgNormPaceHard, AvgNormPaceMedium, AvgNormPaceSoft, HardLaps, MediumLaps, SoftLaps,
   CASE
     WHEN coalesce(AvgNormPaceSoft, AvgNormPaceMedium, AvgNormPaceHard) IS NULL THEN NULL
@@ -324,7 +324,7 @@ def _track(kind: str, suffix: str) -> str:
     )
 
 
-TRACK_PERFORMANCE = _with(f"""
+TRACK_PERFORMANCE = with_stages(f"""
 SELECT w.Driver, w.AvgNormPaceHighSpeed, w.AvgNormPaceMixed, w.AvgNormPaceStreet,
   w.AvgNormPaceTechnical, w.ConsistencyStdHighSpeed, w.ConsistencyStdMixed,
   w.ConsistencyStdStreet, w.ConsistencyStdTechnical, w.LapsHighSpeed, w.LapsMixed,
@@ -340,7 +340,7 @@ FROM (SELECT Driver, {_track('High-Speed', 'HighSpeed')}, {_track('Mixed', 'Mixe
       FROM base GROUP BY Driver) w
 """)
 
-TEAM_TRACK_TYPE_PACE = _with("SELECT Team, TrackType, TeamTrackPace, Laps, Drivers FROM teamtrack")
+TEAM_TRACK_TYPE_PACE = with_stages("SELECT Team, TrackType, TeamTrackPace, Laps, Drivers FROM teamtrack")
 
 
 def _gap(kind: str, suffix: str) -> str:
@@ -351,7 +351,7 @@ def _gap(kind: str, suffix: str) -> str:
     )
 
 
-TEAM_TRACK_DELTA = _with(f"""
+TEAM_TRACK_DELTA = with_stages(f"""
 SELECT c.Driver, {_gap('High-Speed', 'HighSpeed')}, {_gap('Mixed', 'Mixed')},
        {_gap('Street', 'Street')}, {_gap('Technical', 'Technical')},
        avg(abs(c.pace - t.TeamTrackPace)) AS AvgAbsTrackTypeTeamDelta
@@ -364,7 +364,7 @@ def _season_gap(kind: str, suffix: str) -> str:
     return f"round(sum(c.n * (c.pace - t.pace)) {on} / sum(c.n) {on}, 10) AS DeltaToTeam{suffix}"
 
 
-SEASON_TRACK_DELTA = _with(f"""
+SEASON_TRACK_DELTA = with_stages(f"""
 SELECT c.Season, c.Driver, {_season_gap('High-Speed', 'HighSpeed')}, {_season_gap('Mixed', 'Mixed')},
        {_season_gap('Street', 'Street')}, {_season_gap('Technical', 'Technical')},
        round(avg(abs(c.pace - t.pace)), 10) AS AvgAbsTrackTypeTeamDelta
@@ -375,7 +375,7 @@ JOIN (SELECT Season, Team, TrackType, avg(NormalizedPace) AS pace FROM base GROU
 GROUP BY c.Season, c.Driver
 """)
 
-STINT_DEGRADATION_BY_COMPOUND = _with("""
+STINT_DEGRADATION_BY_COMPOUND = with_stages("""
 , stint_compound AS (
   SELECT Season, Driver, RaceName, Stint, upper(Compound) AS Compound,
          row_number() OVER (PARTITION BY Season, Driver, RaceName, Stint
@@ -394,7 +394,7 @@ SELECT Season, RaceName, Compound, round(avg(slope), 10) AS AvgDegradationSlopeS
 FROM named GROUP BY Season, RaceName, Compound
 """)
 
-SESSION_DRIVER_PACE = _with("""
+SESSION_DRIVER_PACE = with_stages("""
 SELECT p.Season, p.RaceName, p.Session, p.Driver, t.Team, p.AvgNormalizedPace, p.Laps,
        CAST(rank() OVER (PARTITION BY p.Season, p.RaceName, p.Session
                          ORDER BY round(p.AvgNormalizedPace, 10)) AS INTEGER) AS SessionPaceRank
@@ -408,7 +408,7 @@ JOIN (SELECT Season, RaceName, Session, Driver, Team,
  AND p.Driver = t.Driver AND t.pick = 1
 """)
 
-RACE_CONSISTENCY_BY_EVENT = _with("""
+RACE_CONSISTENCY_BY_EVENT = with_stages("""
 SELECT d.*, CASE WHEN LapTimeStdSec IS NOT NULL THEN CAST(1 + (
     SELECT count(*) FROM (SELECT Season, RaceName, Driver, stddev_samp(LapTimeSec) AS s
                           FROM raw WHERE Session = 'Race' GROUP BY ALL) q
@@ -419,7 +419,7 @@ FROM (SELECT Season, RaceName, Driver, stddev_samp(LapTimeSec) AS LapTimeStdSec,
       FROM raw WHERE Session = 'Race' GROUP BY ALL) d
 """)
 
-SESSION_COVERAGE = _with("""
+SESSION_COVERAGE = with_stages("""
 SELECT d.Season, d.RaceName, d.Session, d.DeliveredRows, d.TimedRows,
        coalesce(q.QuickRows, 0) AS QuickRows, coalesce(q.AccurateRows, 0) AS AccurateRows,
        coalesce(v.ValidatedRows, 0) AS ValidatedRows, d.DriversDelivered,

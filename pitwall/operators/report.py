@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall import schemas
-from pitwall.functions import duration_seconds, round6
+from pitwall.functions import duration_seconds, lenient_number, round6
 from pitwall.functions.joins import stored_small
 from pitwall.operators import metrics as M
 from pitwall.operators.cluster import FEATURES
@@ -86,6 +86,37 @@ def raw_feed_null_profile(feed: DataFrame) -> DataFrame:
     return null_counts(feed).select("Column", "Rows", "Nulls", "Blank")
 
 
+def feed_type_profile(feed: DataFrame) -> DataFrame:
+    """Which type fits each text column: how many values are numbers or durations, and the first that is neither.
+
+    NULL, empty text and ``NaT`` count as missing. One pass over the feed
+    answers all columns; no text can stop it.
+    """
+    names = [f.name for f in feed.schema.fields if isinstance(f.dataType, T.StringType)]
+
+    def profile(name: str) -> list:
+        filled = F.when(~F.col(name).isin("", "NaT"), F.col(name))
+        number, duration = lenient_number(filled), duration_seconds(filled)
+        return [
+            F.count(filled).alias("Filled"), F.count(number).alias("Numbers"), F.count(duration).alias("Durations"),
+            F.min(number).alias("MinNumber"), F.max(number).alias("MaxNumber"),
+            F.min(F.when(number.isNull() & duration.isNull(), filled)).alias("FirstOther"),
+        ]
+
+    # Numbered names: columns may be called anything.
+    figures = {i: profile(name) for i, name in enumerate(names)}
+    labels = ["Filled", "Numbers", "Durations", "MinNumber", "MaxNumber", "FirstOther"]
+    wide = feed.agg(*[figure.alias(f"_{i}_{label}") for i, own in figures.items() for figure, label in zip(own, labels)])
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("Column"), *[F.col(f"_{i}_{label}").alias(label) for label in labels]) for i, name in enumerate(names)
+    ]))
+    kind = (
+        F.when((F.col("Filled") > 0) & (F.col("Filled") == F.col("Numbers")), "number")
+        .when((F.col("Filled") > 0) & (F.col("Filled") == F.col("Durations")), "duration").otherwise("text")
+    )
+    return wide.select(rows.alias("r")).select("r.*").withColumn("Type", kind)
+
+
 def value_counts(df: DataFrame, column: str, count_name: str = "Drivers") -> DataFrame:
     """Frequency of each value of ``column`` (NULL included), largest first."""
     return (

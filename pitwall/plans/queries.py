@@ -20,10 +20,11 @@ from pitwall.operators import current as U
 from pitwall.operators import explore as X
 from pitwall.operators import ingest as I
 from pitwall.operators import metrics as M
+from pitwall.operators import races as W
 from pitwall.operators import report as R
 from pitwall.plans import refresh
 from pitwall.plans.season import SeasonJob, read_clean_table, run_season_report, write_season_scorecards
-from pitwall.session import output_folder, temporary_stages
+from pitwall.session import materialize, output_folder, stored_result, temporary_stages
 from pitwall.sources import files as io
 from pitwall.sources import load_tables, table_path
 from pitwall.streaming.incremental import IncrementalLapJob, StreamLayout
@@ -64,6 +65,7 @@ def missing_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return I.missing_sessions(t.feed, t.calendar)
 
 
+@stored_result()
 def single_session_laps(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     return I.single_session_laps(t.feed, t.calendar)
@@ -73,6 +75,7 @@ def lap_seconds(spark: SparkSession, folder: str) -> DataFrame:
     return C.lap_seconds(load_tables(spark, folder).feed)
 
 
+@stored_result()
 def quick_laps(spark: SparkSession, folder: str) -> DataFrame:
     return I.quick_laps(load_tables(spark, folder).feed)
 
@@ -92,10 +95,44 @@ def _current_race_laps(spark: SparkSession, folder: str) -> DataFrame:
     return U.championship_race_laps(U.current_laps(t.feed.where(F.col("SessionName") == I.RACE)), t.calendar)
 
 
+def lap_table_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every version of every lap with the time for which it was the current one."""
+    out = output_folder(spark, "lap_history", folder)
+    io.write_parquet(U.lap_history(load_tables(spark, folder).feed), out)
+    return U.times_in_seconds(io.read_parquet(spark, out))
+
+
+@stored_result()
+def race_results(spark: SparkSession, folder: str) -> DataFrame:
+    return W.race_results(_current_race_laps(spark, folder))
+
+
+@stored_result()
+def race_overtakes(spark: SparkSession, folder: str) -> DataFrame:
+    return W.race_overtakes(materialize(U.race_lap_chart(_current_race_laps(spark, folder)), "chart"))
+
+
+@stored_result()
+def track_status_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return W.track_status_periods(materialize(_current_race_laps(spark, folder), "race_laps"))
+
+
+@stored_result()
+def pit_stop_loss(spark: SparkSession, folder: str) -> DataFrame:
+    return W.pit_stop_loss(materialize(_current_race_laps(spark, folder), "race_laps"))
+
+
+@stored_result()
+def stint_survival(spark: SparkSession, folder: str) -> DataFrame:
+    return W.stint_survival(_current_race_laps(spark, folder))
+
+
+@stored_result()
 def race_lap_chart(spark: SparkSession, folder: str) -> DataFrame:
     return U.race_lap_chart(_current_race_laps(spark, folder))
 
 
+@stored_result()
 def race_tyre_strategy(spark: SparkSession, folder: str) -> DataFrame:
     return U.race_tyre_strategy(_current_race_laps(spark, folder))
 
@@ -126,38 +163,46 @@ _VALIDATED_COLUMNS = [
 ]
 
 
+@stored_result()
 def accurate_timed_laps(spark: SparkSession, folder: str) -> DataFrame:
     return _job(spark, folder, store=False).accurate.select(*_VALIDATED_COLUMNS)
 
 
+@stored_result()
 def outlier_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
     return _job(spark, folder, store=False).cutoffs
 
 
+@stored_result()
 def validated_laps(spark: SparkSession, folder: str) -> DataFrame:
     return _job(spark, folder).validated.select(*_VALIDATED_COLUMNS)
 
 
+@stored_result()
 def approx_outlier_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
     return C.approx_outlier_cutoffs(_job(spark, folder, store=False).accurate)
 
 
+@stored_result()
 def approx_validated_laps(spark: SparkSession, folder: str) -> DataFrame:
     job = _job(spark, folder)
     cutoffs = C.approx_outlier_cutoffs(job.accurate)
     return C.below_cutoff(job.accurate, cutoffs).select(*_VALIDATED_COLUMNS)
 
 
+@stored_result()
 def lap_in_stint(spark: SparkSession, folder: str) -> DataFrame:
     return C.with_lap_in_stint(_job(spark, folder).validated).select(
         "Season", "RaceName", "Session", "Driver", "Stint", "LapNumber", "LapTimeSec", "LapInStint"
     )
 
 
+@stored_result()
 def session_fastest_laps(spark: SparkSession, folder: str) -> DataFrame:
     return C.session_fastest(_job(spark, folder).validated)
 
 
+@stored_result()
 def normalized_pace(spark: SparkSession, folder: str) -> DataFrame:
     return C.with_normalized_pace(_job(spark, folder).validated).select(
         "Season",
@@ -171,11 +216,13 @@ def normalized_pace(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@stored_result()
 def lap_track_types(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     return C.event_track_types(t.calendar, t.track_types)
 
 
+@stored_result()
 def validation_audit(spark: SparkSession, folder: str) -> DataFrame:
     job = _job(spark, folder)
     return C.validation_audit(job.raw, job.cutoff_quantile, validated=job.validated)
@@ -223,10 +270,12 @@ def clean_laps_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return io.read_csv(spark, path, schemas.CLEAN_LAPS)
 
 
+@stored_result()
 def lap_preview(spark: SparkSession, folder: str) -> DataFrame:
     return R.lap_preview(_job(spark, folder).clean_rows)
 
 
+@stored_result()
 def session_coverage(spark: SparkSession, folder: str) -> DataFrame:
     job = _job(spark, folder)
     schedule = I.championship_schedule(job.tables.calendar)
@@ -237,97 +286,129 @@ def raw_feed_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     return R.raw_feed_null_profile(load_tables(spark, folder).feed)
 
 
+def feed_type_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return R.feed_type_profile(load_tables(spark, folder).feed)
+
+
 # Metrics -----------------------------------------------------------------------
 
 
+@stored_result("PaceRank", "Driver")
 def driver_pace(spark: SparkSession, folder: str) -> DataFrame:
-    return _job(spark, folder).pace.orderBy("PaceRank", "Driver")
+    return M.driver_pace(_job(spark, folder).base_once)
 
 
+@stored_result()
 def driver_team(spark: SparkSession, folder: str) -> DataFrame:
-    return M.driver_team(_job(spark, folder).base)
+    return M.driver_team(_job(spark, folder).base_once)
 
 
+@stored_result()
 def team_pace(spark: SparkSession, folder: str) -> DataFrame:
-    return M.team_pace(_job(spark, folder).pace)
+    return M.team_pace(M.driver_pace(_job(spark, folder).base_once))
 
 
+@stored_result()
 def teammate_delta(spark: SparkSession, folder: str) -> DataFrame:
-    return M.teammate_delta(_job(spark, folder).pace)
+    return M.teammate_delta(M.driver_pace(_job(spark, folder).base_once))
 
 
+@stored_result()
 def driver_consistency(spark: SparkSession, folder: str) -> DataFrame:
-    return _job(spark, folder).consistency
+    return M.driver_consistency(M.driver_profile(_job(spark, folder).base_once))
 
 
+@stored_result()
 def field_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     job = _job(spark, folder)
     return M.field_thresholds(job.pace, job.consistency)
 
 
+@stored_result()
 def pace_quadrants(spark: SparkSession, folder: str) -> DataFrame:
     job = _job(spark, folder)
     return M.pace_quadrants(job.pace, job.consistency)
 
 
+@stored_result()
 def session_pace_split(spark: SparkSession, folder: str) -> DataFrame:
-    return M.session_pace_split(_job(spark, folder).profile)
+    return M.session_pace_split(M.driver_profile(_job(spark, folder).base_once))
 
 
+@stored_result()
 def stint_slopes(spark: SparkSession, folder: str) -> DataFrame:
-    return _job(spark, folder).slopes
+    return M.stint_slopes(_job(spark, folder).base_once)
 
 
+@stored_result()
 def tire_degradation(spark: SparkSession, folder: str) -> DataFrame:
-    return M.tire_degradation(_job(spark, folder).slopes)
+    return M.tire_degradation(M.stint_slopes(_job(spark, folder).base_once))
 
 
+@stored_result()
 def approx_degradation_median(spark: SparkSession, folder: str) -> DataFrame:
-    return M.tire_degradation(_job(spark, folder).slopes, approximate_median=True)
+    return M.tire_degradation(M.stint_slopes(_job(spark, folder).base_once), approximate_median=True)
 
 
+@stored_result()
 def compound_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return M.compound_performance(_job(spark, folder).profile)
+    return M.compound_performance(M.driver_profile(_job(spark, folder).base_once))
 
 
+@stored_result()
 def track_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return M.track_performance(_job(spark, folder).profile)
+    return M.track_performance(M.driver_profile(_job(spark, folder).base_once))
 
 
+@stored_result()
 def team_track_type_pace(spark: SparkSession, folder: str) -> DataFrame:
-    return M.team_track_type_pace(_job(spark, folder).cells)
+    return M.team_track_type_pace(M.team_track_cells(_job(spark, folder).base_once))
 
 
+@stored_result()
 def team_track_delta(spark: SparkSession, folder: str) -> DataFrame:
     return M.team_track_delta(_job(spark, folder).cells)
 
 
+@stored_result()
 def season_track_delta(spark: SparkSession, folder: str) -> DataFrame:
-    return M.season_track_delta(_job(spark, folder).base)
+    return M.season_track_delta(_job(spark, folder).base_once)
+
+
+@stored_result()
+def tyre_drop_off(spark: SparkSession, folder: str) -> DataFrame:
+    base = _job(spark, folder).base
+    return W.tyre_drop_off(base, M.stint_slopes(base))
 
 
+@stored_result()
 def stint_degradation_by_compound(spark: SparkSession, folder: str) -> DataFrame:
     return M.stint_degradation_by_compound(_job(spark, folder).base)
 
 
+@stored_result()
 def session_driver_pace(spark: SparkSession, folder: str) -> DataFrame:
-    return M.session_driver_pace(_job(spark, folder).base)
+    return M.session_driver_pace(_job(spark, folder).base_once)
 
 
+@stored_result()
 def season_driver_summary(spark: SparkSession, folder: str) -> DataFrame:
     return M.season_driver_summary(_job(spark, folder).base)
 
 
+@stored_result()
 def sector_ideal_laps(spark: SparkSession, folder: str) -> DataFrame:
     return P.sector_ideal_laps(_job(spark, folder).clean_rows)
 
 
+@stored_result()
 def teammate_qualifying_record(spark: SparkSession, folder: str) -> DataFrame:
     return P.teammate_qualifying_record(_job(spark, folder).base)
 
 
+@stored_result()
 def adjusted_driver_pace(spark: SparkSession, folder: str) -> DataFrame:
-    return P.adjusted_driver_pace(M.base_laps(_job(spark, folder).clean_rows))
+    return P.adjusted_driver_pace(_job(spark, folder).base_once)
 
 
 # Scorecard, clusters and reports -------------------------------------------------
@@ -352,20 +433,24 @@ def season_scorecard(spark: SparkSession, folder: str, season: int | None = None
         return write_season_scorecards(spark, load_tables(spark, folder), output_folder(spark, "season_scorecard", folder), season)
 
 
+@stored_result()
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     return R.null_profile(_job(spark, folder).scorecard)
 
 
+@stored_result()
 def specialist_counts(spark: SparkSession, folder: str) -> DataFrame:
     job = _job(spark, folder)
     # The specialist column does not depend on clustering.
     return R.value_counts(M.track_performance(job.profile), "SpecialistTrackType")
 
 
+@stored_result()
 def cluster_label_counts(spark: SparkSession, folder: str) -> DataFrame:
     return R.value_counts(_job(spark, folder).scorecard, "ClusterLabel")
 
 
+@stored_result()
 def scorecard_report_sink(spark: SparkSession, folder: str, single_file: bool = True) -> DataFrame:
     job = _job(spark, folder)
     out = output_folder(spark, "scorecard_reports", folder)
@@ -382,6 +467,7 @@ def scorecard_report_sink(spark: SparkSession, folder: str, single_file: bool =
     return spark.createDataFrame(rows, "Output string, Rows bigint, Columns int, Files int")
 
 
+@stored_result()
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
     job = _job(spark, folder)
     return R.table_shape(
@@ -394,10 +480,12 @@ def table_shape(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@stored_result()
 def cluster_features(spark: SparkSession, folder: str) -> DataFrame:
     return _job(spark, folder).features
 
 
+@stored_result()
 def cluster_labels_fixed(spark: SparkSession, folder: str) -> DataFrame:
     job = _job(spark, folder)
     quadrants = M.pace_quadrants(job.pace, job.consistency)
@@ -412,16 +500,19 @@ def driver_cluster_report(spark: SparkSession, folder: str) -> DataFrame:
     return io.read_csv(spark, out, schemas.CLUSTER_REPORT)
 
 
+@stored_result()
 def cluster_centroids(spark: SparkSession, folder: str) -> DataFrame:
     return _job(spark, folder).clustering.centroids
 
 
+@stored_result()
 def kmeans_restart_costs(spark: SparkSession, folder: str) -> DataFrame:
     clustering = _job(spark, folder).clustering
     rows = [(r.start, r.seed, r.cost, r.groups, r.start == clustering.chosen) for r in clustering.starts]
     return spark.createDataFrame(rows, "Start int, Seed int, Cost double, Clusters int, Chosen boolean")
 
 
+@stored_result()
 def season_clusters(spark: SparkSession, folder: str) -> DataFrame:
     job = _job(spark, folder)
     summary = M.season_driver_summary(job.base)
@@ -464,16 +555,19 @@ def single_race_exploration(spark: SparkSession, folder: str) -> DataFrame:
     return laps
 
 
+@stored_result()
 def single_race_consistency(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     return X.consistency_leaderboard(X.session_quick_laps(t.feed, t.calendar))
 
 
+@stored_result("LapNumber")
 def driver_lap_trace(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     return X.lap_trace(X.session_quick_laps(t.feed, t.calendar))
 
 
+@stored_result()
 def race_consistency_by_event(spark: SparkSession, folder: str) -> DataFrame:
     return X.race_consistency_by_event(_job(spark, folder).raw_race)
 

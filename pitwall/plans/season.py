@@ -52,9 +52,14 @@ class SeasonJob:
 
     # Fetch -----------------------------------------------------------------
     @cached_property
+    def raw_seconds(self) -> DataFrame:
+        """Raw race and qualifying laps (quick laps, tagged) with their times in seconds, stored once."""
+        return self._keep(C.with_seconds(I.fetch_laps(self.tables.feed, self.tables.calendar, ratio=self.ratio)))
+
+    @property
     def raw(self) -> DataFrame:
-        """Raw race and qualifying laps (quick laps, tagged), stored once."""
-        return self._keep(I.fetch_laps(self.tables.feed, self.tables.calendar, ratio=self.ratio))
+        """The 18-column raw lap table."""
+        return self.raw_seconds.select(*I.RAW_COLUMNS)
 
     @property
     def raw_race(self) -> DataFrame:
@@ -65,10 +70,6 @@ class SeasonJob:
         return self.raw.where(F.col("Session") == I.QUALIFYING)
 
     # Clean -----------------------------------------------------------------
-    @cached_property
-    def raw_seconds(self) -> DataFrame:
-        return C.with_seconds(self.raw)
-
     @cached_property
     def accurate(self) -> DataFrame:
         return C.accurate_timed(self.raw_seconds)
@@ -98,6 +99,11 @@ class SeasonJob:
     def base(self) -> DataFrame:
         return M.base_laps(self.clean)
 
+    @property
+    def base_once(self) -> DataFrame:
+        """Base laps for a result that reads them a single time, without storing the clean lap table."""
+        return M.base_laps(self.clean_rows)
+
     @cached_property
     def profile(self) -> DataFrame:
         return self._keep(M.driver_profile(self.base))
@@ -182,8 +188,10 @@ def run_season_report(
     io.write_parquet(job.raw_qualifying, paths["raw_qualifying_laps"])
     io.write_parquet(I.missing_sessions(tables.feed, tables.calendar), f"{root}/_reports/missing_sessions")
     # Later stages continue from the stored tables, not from the feed.
-    job.raw = io.read_parquet(spark, paths["raw_race_laps"], schemas.RAW_LAPS).unionByName(
-        io.read_parquet(spark, paths["raw_qualifying_laps"], schemas.RAW_LAPS)
+    job.raw_seconds = C.with_seconds(
+        io.read_parquet(spark, paths["raw_race_laps"], schemas.RAW_LAPS).unionByName(
+            io.read_parquet(spark, paths["raw_qualifying_laps"], schemas.RAW_LAPS)
+        )
     )
     io.write_parquet(
         C.validation_audit(job.raw, job.cutoff_quantile, validated=job.validated),

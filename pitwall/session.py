@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
-# Stage folders made inside each open ``temporary_stages`` block.
-_OPEN_BLOCKS: list[list[str]] = []
+# Stage folders made inside the innermost ``temporary_stages`` block of the current thread.
+_OPEN_BLOCK: ContextVar[list[str] | None] = ContextVar("open_block", default=None)
 
 
 def configured_root(spark: SparkSession) -> str | None:
@@ -48,8 +50,9 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
-    if _OPEN_BLOCKS:
-        _OPEN_BLOCKS[-1].append(path)
+    made = _OPEN_BLOCK.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -73,14 +76,37 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
     """Remove the stages stored inside this block when it ends.
 
     For jobs that write their result elsewhere: nothing may read the stages
-    afterwards.
+    afterwards. Stages that other threads store meanwhile are not touched.
     """
     made: list[str] = []
-    _OPEN_BLOCKS.append(made)
+    outer = _OPEN_BLOCK.set(made)
     try:
         yield
     finally:
-        _OPEN_BLOCKS.remove(made)
+        _OPEN_BLOCK.reset(outer)
         for folder in made:
             path = spark._jvm.org.apache.hadoop.fs.Path(folder)
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stored_result(*order: str) -> Callable[[Callable[..., DataFrame]], Callable[..., DataFrame]]:
+    """Let a query of (spark, folder, ...) store its result and then remove the stages it needed.
+
+    The result is sorted by ``order``, if given, when it is read.
+    """
+    def wrap(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(query)
+        def run(spark: SparkSession, folder: str, *args, **keywords) -> DataFrame:
+            with temporary_stages(spark):
+                return _stored(query(spark, folder, *args, **keywords), query.__name__, order)
+
+        return run
+
+    return wrap
+
+
+def _stored(df: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    path = run_folder(df.sparkSession, f"results/{name}")
+    df.write.parquet(path)
+    result = df.sparkSession.read.schema(df.schema).parquet(path)
+    return result.orderBy(*order) if order else result

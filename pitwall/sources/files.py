@@ -2,7 +2,8 @@
 
 CSV is written with a header, no index column and RFC 4180 quoting (a quote
 inside a field is doubled), so commas, quotes and non-ASCII text survive and
-other tools can read it. Integer columns are read back through double, so a
+other tools can read it. Line breaks inside a text survive too; as a file with
+such texts is read by one task, large tables are written as many files. Integer columns are read back through double, so a
 value written by another tool as ``3.0`` still reads as 3.
 """
 
@@ -14,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Rows of a CSV file, unless a single file is asked for.
+ROWS_PER_FILE = 1_000_000
+
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -42,7 +46,8 @@ def write_csv(
     else:
         out = df.orderBy(*order) if order else df
     # An empty text field is written as nothing, so it reads back as NULL.
-    out.write.mode("overwrite").options(**_CSV_OPTIONS).option("emptyValue", "").csv(path)
+    writer = out.write.mode("overwrite").options(**_CSV_OPTIONS).option("emptyValue", "")
+    writer.option("maxRecordsPerFile", 0 if single_file else ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -53,7 +58,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             for f in schema.fields
         ]
     )
-    raw = spark.read.options(**_CSV_OPTIONS).option("mode", "FAILFAST").schema(wire).csv(path)
+    raw = spark.read.options(**_CSV_OPTIONS).option("mode", "FAILFAST").option("multiLine", True).schema(wire).csv(path)
     return raw.select(
         *[
             F.col(f.name).try_cast(f.dataType).alias(f.name)

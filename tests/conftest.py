@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import SparkSession
@@ -50,6 +51,8 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return float(f"{v:.9g}")
+    if isinstance(v, datetime) and v.tzinfo:
+        return v.astimezone(UTC).replace(tzinfo=None)
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     return v
