@@ -270,7 +270,7 @@ def clean_laps_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return io.read_csv(spark, path, schemas.CLEAN_LAPS)
 
 
-@stored_result()
+@stored_result("Season", "Session", "RaceName", "Driver", "LapNumber", "LapInStint", "LapTimeSec")
 def lap_preview(spark: SparkSession, folder: str) -> DataFrame:
     return R.lap_preview(_job(spark, folder).clean_rows)
 
@@ -433,19 +433,19 @@ def season_scorecard(spark: SparkSession, folder: str, season: int | None = None
         return write_season_scorecards(spark, load_tables(spark, folder), output_folder(spark, "season_scorecard", folder), season)
 
 
-@stored_result()
+@stored_result("-Nulls", "Column")
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     return R.null_profile(_job(spark, folder).scorecard)
 
 
-@stored_result()
+@stored_result("-Drivers", "SpecialistTrackType")
 def specialist_counts(spark: SparkSession, folder: str) -> DataFrame:
     job = _job(spark, folder)
     # The specialist column does not depend on clustering.
     return R.value_counts(M.track_performance(job.profile), "SpecialistTrackType")
 
 
-@stored_result()
+@stored_result("-Drivers", "ClusterLabel")
 def cluster_label_counts(spark: SparkSession, folder: str) -> DataFrame:
     return R.value_counts(_job(spark, folder).scorecard, "ClusterLabel")
 
@@ -555,7 +555,7 @@ def single_race_exploration(spark: SparkSession, folder: str) -> DataFrame:
     return laps
 
 
-@stored_result()
+@stored_result("LapTimeStdSec", "Driver")
 def single_race_consistency(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     return X.consistency_leaderboard(X.session_quick_laps(t.feed, t.calendar))

@@ -10,6 +10,7 @@ from contextvars import ContextVar
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 # Stage folders made inside the innermost ``temporary_stages`` block of the current thread.
@@ -92,7 +93,8 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
 def stored_result(*order: str) -> Callable[[Callable[..., DataFrame]], Callable[..., DataFrame]]:
     """Let a query of (spark, folder, ...) store its result and then remove the stages it needed.
 
-    The result is sorted by ``order``, if given, when it is read.
+    The result is sorted by ``order``, if given, when it is read: columns in
+    ascending order with NULL last, or in descending order after a ``-``.
     """
     def wrap(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         @wraps(query)
@@ -109,4 +111,5 @@ def _stored(df: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     path = run_folder(df.sparkSession, f"results/{name}")
     df.write.parquet(path)
     result = df.sparkSession.read.schema(df.schema).parquet(path)
-    return result.orderBy(*order) if order else result
+    keys = [F.desc(c[1:]) if c.startswith("-") else F.asc_nulls_last(c) for c in order]
+    return result.orderBy(*keys) if keys else result

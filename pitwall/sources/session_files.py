@@ -49,22 +49,25 @@ def read_session_files(spark: SparkSession, root: str) -> SessionFiles:
     """Read every session whose files are all sound.
 
     A session with a damaged file is left out whole, since its fastest lap may
-    be in the lost rows. The listing and both counts are distributed; only
-    damaged files are tried one by one, for their error.
+    be in the lost rows. Rows are counted where they lie; the driver holds the
+    names of the files, and tries only damaged ones one by one, for their error.
     """
     place = F.col("_metadata.file_path").alias("File")
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(root).select(place)
-    # Counting alone reads footers; counting a column's values with its missing ones decodes the pages.
-    decoded = F.count(F.xxhash64(*[f.name for f in schemas.FEED.fields if f.name not in SESSION])).alias("Rows")
-    promised = _read(spark, root, True).groupBy(place).agg(F.count(F.lit(1)).alias("_promised"))
-    found = _read(spark, root, True).groupBy(place).agg(decoded)
+    whole = _read(spark, root, True)
+    # Spark writes the same local path with one slash or with three.
+    listed = spark.createDataFrame([(file.replace(":///", ":/", 1),) for file in whole.inputFiles()], "File string")
+    # Counting alone reads footers; a digest of all columns makes Spark decode every page.
+    digest = F.bit_xor(F.xxhash64(*[f.name for f in schemas.FEED.fields if f.name not in SESSION]))
+    promised = whole.groupBy(place).agg(F.count(F.lit(1)).alias("_promised"))
+    found = whole.groupBy(place).agg(F.count(F.lit(1)).alias("Rows"), digest.alias("_digest"))
     files = stored_small(listed.join(promised, "File", "left").join(found, "File", "left"))
-    damaged = [row["File"] for row in files.where("_promised IS NULL OR Rows IS NULL OR Rows < _promised").where("NOT coalesce(_promised = 0, false)").select("File").toLocalIterator()]
+    sound = F.coalesce((F.col("_promised") == F.coalesce("Rows", F.lit(0))), F.lit(False))
+    damaged = [row["File"] for row in files.where(~sound).select("File").collect()]
     with ThreadPoolExecutor(8) as pool:
         errors = list(pool.map(lambda file: (file, _error(spark, root, file)), damaged))
     part = {"Season": "int", "RoundNumber": "int", "SessionName": "string"}
     named = files.join(spark.createDataFrame(errors, "File string, Error string"), "File", "left").select(
-        "File", *[F.url_decode(F.regexp_extract("File", f"/{name}=([^/]*)/", 1)).try_cast(kind).alias(name) for name, kind in part.items()],
+        "File", *[F.url_decode(F.url_decode(F.regexp_extract("File", f"/{name}=([^/]*)/", 1))).try_cast(kind).alias(name) for name, kind in part.items()],
         F.coalesce("Rows", F.lit(0)).alias("Rows"), "Error",
     )
     named = stored_small(named)
