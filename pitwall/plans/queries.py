@@ -21,6 +21,7 @@ from pitwall.operators import explore as X
 from pitwall.operators import ingest as I
 from pitwall.operators import metrics as M
 from pitwall.operators import races as W
+from pitwall.operators import rating as G
 from pitwall.operators import report as R
 from pitwall.plans import refresh
 from pitwall.plans.season import SeasonJob, read_clean_table, run_season_report, write_season_scorecards
@@ -107,6 +108,12 @@ def race_results(spark: SparkSession, folder: str) -> DataFrame:
     return W.race_results(_current_race_laps(spark, folder))
 
 
+@stored_result()
+def driver_race_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Strength of every driver from the finishing orders of all seasons together."""
+    return G.driver_race_rating(W.race_results(_current_race_laps(spark, folder)))
+
+
 @stored_result()
 def race_overtakes(spark: SparkSession, folder: str) -> DataFrame:
     return W.race_overtakes(materialize(U.race_lap_chart(_current_race_laps(spark, folder)), "chart"))
