@@ -104,11 +104,20 @@ def driver_pace(base: DataFrame, by: Sequence[str] = (), profile: DataFrame | No
     Laps are added up by driver and team once. A ``profile`` that is at hand
     gives the paces, so that they equal its other figures to the last digit.
     """
+    return pace_from_sums(pace_sums(base, by), by, profile)
+
+
+def pace_sums(base: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Laps (``Laps``) and their normalised paces (``PaceSum``) added up by driver and team."""
+    return base.groupBy(*by, "Driver", "Team").agg(F.sum("NormalizedPace").alias("PaceSum"), F.count(F.lit(1)).alias("Laps"))
+
+
+def pace_from_sums(sums: DataFrame, by: Sequence[str] = (), profile: DataFrame | None = None) -> DataFrame:
+    """:func:`driver_pace` from :func:`pace_sums`: one row per driver and team."""
     keys = [*by, "Driver"]
-    cells = base.groupBy(*keys, "Team").agg(F.sum("NormalizedPace").alias("_sum"), F.count(F.lit(1)).alias("_n"))
-    best = F.min(F.struct((-F.col("_n")).alias("n"), "Team"))["Team"]
-    pace = cells.groupBy(*keys).agg(
-        best.alias("Team"), (F.sum("_sum") / F.sum("_n")).alias("AvgNormalizedPace"), F.sum("_n").alias("TotalLaps")
+    best = F.min(F.struct((-F.col("Laps")).alias("n"), "Team"))["Team"]
+    pace = sums.groupBy(*keys).agg(
+        best.alias("Team"), (F.sum("PaceSum") / F.sum("Laps")).alias("AvgNormalizedPace"), F.sum("Laps").alias("TotalLaps")
     )
     if profile is not None:
         pace = profile.select(*keys, "AvgNormalizedPace", "TotalLaps").join(pace.select(*keys, "Team"), keys, "left")

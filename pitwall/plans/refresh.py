@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators import clean as C
@@ -63,12 +63,18 @@ def raw_slices(feed: DataFrame, calendar: DataFrame, slices: list[tuple[int, str
 def replace_slices(df: DataFrame, path: str, slices: Iterable[tuple[int, str]]) -> None:
     """Overwrite the stored partitions of ``slices`` with their rows in ``df``, or with none.
 
-    Each slice is written on its own, so one that has lost all its rows is
-    emptied too.
+    All slices are written in one pass, which counts the rows of each; those
+    without rows are then emptied. Slices not named must have no rows in ``df``.
     """
-    for season, session in slices:
-        own = df.where(slice_filter([(season, session)], "Session")).drop(*PARTITION_COLUMNS)
-        own.write.mode("overwrite").parquet(f"{path}/Season={season}/Session={session}")
+    slices, written = list(slices), Observation()
+    counts = [F.count_if(slice_filter([s], "Session")).alias(f"rows_{i}") for i, s in enumerate(slices)]
+    writer = df.observe(written, *counts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*PARTITION_COLUMNS).parquet(path)
+    rows = written.get
+    nothing = df.sparkSession.createDataFrame([], df.drop(*PARTITION_COLUMNS).schema)
+    for i, (season, session) in enumerate(slices):
+        if not rows.get(f"rows_{i}"):
+            nothing.write.mode("overwrite").parquet(f"{path}/Season={season}/Session={session}")
 
 
 def refresh_clean_table(

@@ -228,10 +228,16 @@ def write_season_scorecards(
     """Write scorecard and cluster report of ``season``, or of every season, each from its own laps.
 
     Every season has a folder of its own, so only the seasons computed are
-    replaced. Returns the scorecards written, with their Season.
+    replaced; one that has no laps left gets empty reports. Returns the
+    scorecards written, with their Season.
     """
+    root = out_dir.rstrip("/")
     shared = SeasonJob(tables, season=season)
     seasons = [r["Season"] for r in shared.base.select("Season").distinct().orderBy("Season").collect()]
+    scheduled = [r["Season"] for r in tables.calendar.select("Season").distinct().collect()] if season is None else [season]
+    for own in set(scheduled) - {None, *seasons}:
+        io.write_csv(spark.createDataFrame([], schemas.SCORECARD), f"{root}/{own}/driver_scorecard", single_file=True)
+        io.write_csv(spark.createDataFrame([], schemas.CLUSTER_REPORT), f"{root}/{own}/driver_clusters", single_file=True)
     doubles = {f.name for f in schemas.SCORECARD.fields if f.dataType.typeName() == "double"}
     cards = spark.createDataFrame([], T.StructType([T.StructField("Season", T.IntegerType()), *schemas.SCORECARD.fields]))
     for own in seasons:
@@ -239,7 +245,7 @@ def write_season_scorecards(
         job.clean = shared.clean.where(F.col("Season") == own)
         # Values equal on paper but not in the last bit must round alike.
         snapped = job.metrics.select(*[F.round(c, 10).alias(c) if c in doubles else F.col(c) for c in job.metrics.columns])
-        path = f"{out_dir.rstrip('/')}/{own}"
+        path = f"{root}/{own}"
         io.write_csv(R.scorecard(snapped, job.clustering.assignments), f"{path}/driver_scorecard", R.SCORECARD_ORDER, single_file=True)
         io.write_csv(job.cluster_report, f"{path}/driver_clusters", R.CLUSTER_REPORT_ORDER, single_file=True)
         card = io.read_csv(spark, f"{path}/driver_scorecard", schemas.SCORECARD)

@@ -11,8 +11,9 @@ The landed feed is read as a file stream. Each micro-batch, in
    tables whole, because quick-lap baselines,
    cutoffs, stint counters and session minima depend on whole slices and a
    late row can change rows stored earlier;
-3. optional boards (session fastest laps, driver pace) are rebuilt from the
-   stored clean table.
+3. optional boards follow from the same slices: session fastest laps are
+   replaced slice by slice, and driver paces are put together from stored
+   sums by slice, driver and team, so older laps are not read again.
 
 The stream's checkpoint records which files each batch read; after a stop, a
 restart resumes from it, and a batch that was cut short is replayed with the
@@ -24,6 +25,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitwall import schemas
 from pitwall.operators import clean as C
@@ -65,6 +67,10 @@ class StreamLayout:
     def session_fastest(self) -> str:
         return f"{self.root}/session_fastest"
 
+    @property
+    def pace_sums(self) -> str:
+        return f"{self.root}/pace_sums"
+
     @property
     def driver_pace(self) -> str:
         return f"{self.root}/driver_pace"
@@ -116,11 +122,15 @@ class IncrementalLapJob:
                 slices,
             )
         if self.keep_session_fastest or self.keep_driver_pace:
-            clean = read_clean_table(self.spark, self.layout.clean)
+            own = read_clean_table(self.spark, self.layout.clean).where(refresh.slice_filter(slices, "Session"))
             if self.keep_session_fastest:
-                io.write_parquet(C.session_fastest(clean), self.layout.session_fastest)
+                refresh.replace_slices(C.session_fastest(own), self.layout.session_fastest, slices)
             if self.keep_driver_pace:
-                io.write_parquet(M.driver_pace(M.base_laps(clean)), self.layout.driver_pace)
+                sums = M.pace_sums(M.base_laps(own), refresh.PARTITION_COLUMNS)
+                refresh.replace_slices(sums, self.layout.pace_sums, slices)
+                stored = self.spark.read.schema(sums.schema).parquet(self.layout.pace_sums)
+                total = stored.groupBy("Driver", "Team").agg(F.sum("PaceSum").alias("PaceSum"), F.sum("Laps").alias("Laps"))
+                io.write_parquet(M.pace_from_sums(total), self.layout.driver_pace)
 
     def run(self, path: str, files_per_batch: int | None = None) -> None:
         """Process every feed file available at ``path`` now, then stop (resumable)."""
@@ -153,8 +163,8 @@ class IncrementalLapJob:
 
     def session_fastest_board(self) -> DataFrame:
         return _stored_or_empty(
-            self.spark, self.layout.session_fastest, SESSION_FASTEST, self.spark.read.parquet
-        )
+            self.spark, self.layout.session_fastest, SESSION_FASTEST, self.spark.read.schema(SESSION_FASTEST).parquet
+        ).select("Season", "RaceName", "Session", "SessionFastestLap", "Laps", "Drivers")
 
     def driver_pace_board(self) -> DataFrame:
         return _stored_or_empty(

@@ -10,11 +10,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitwall import schemas
+from pitwall.operators import clean as C
 from pitwall.operators import cluster as K
+from pitwall.operators import metrics as M
 from pitwall.plans import queries, refresh
-from pitwall.plans.season import SeasonJob, read_clean_table
+from pitwall.plans.season import SeasonJob, read_clean_table, write_season_scorecards
 from pitwall.sources import files as io
-from pitwall.sources import load_tables
+from pitwall.sources import LandedTables, load_tables
 from pitwall.streaming.incremental import IncrementalLapJob, StreamLayout
 from tests.conftest import assert_same_rows
 from tests.test_operators import calendar, feed_rows
@@ -80,7 +82,7 @@ def test_incremental_job_survives_restarts_and_matches_batch(spark, small_folder
     ordered = t.feed.withColumn("_part", F.ntile(4).over(Window.orderBy("ReceivedAt")))
     parts = [ordered.where(F.col("_part") == i).drop("_part") for i in range(1, 5)]
     layout = StreamLayout(os.path.join(_scratch(), "stream"))
-    job = IncrementalLapJob(spark, t.calendar, t.track_types, layout, keep_session_fastest=True)
+    job = IncrementalLapJob(spark, t.calendar, t.track_types, layout, keep_session_fastest=True, keep_driver_pace=True)
     for i, part in enumerate(parts):
         part.coalesce(1).write.parquet(os.path.join(landing, f"part-{i}"))
         # Each run stops when the files present are done; the next resumes from the checkpoint.
@@ -88,6 +90,8 @@ def test_incremental_job_survives_restarts_and_matches_batch(spark, small_folder
     batch = SeasonJob(t, store=False)
     assert_same_rows(job.clean_table().collect(), batch.clean.collect())
     assert_same_rows(job.raw_table().collect(), batch.raw.collect())
+    assert_same_rows(job.session_fastest_board().collect(), C.session_fastest(batch.clean).collect())
+    assert_same_rows(job.driver_pace_board().collect(), M.driver_pace(M.base_laps(batch.clean)).collect())
     job.run(os.path.join(landing, "*"))  # nothing new: state unchanged
     assert_same_rows(job.clean_table().collect(), batch.clean.collect())
 
@@ -174,6 +178,28 @@ def test_a_slice_that_loses_all_its_rows_is_emptied(spark):
     assert read_clean_table(spark, path).count() == 0
 
 
+def test_only_named_slices_are_replaced(spark):
+    columns = "Season int, Session string, Driver string"
+    path = os.path.join(_scratch(), "slices")
+    first = [(2030, "Race", "A"), (2030, "Qualifying", "A"), (2031, "Race", "A"), (2031, "Qualifying", "A")]
+    refresh.replace_slices(spark.createDataFrame(first, columns), path, [r[:2] for r in first])
+    kept = set(f for f in spark.read.parquet(path).inputFiles() if "2031" in f)
+    refresh.replace_slices(spark.createDataFrame([(2030, "Race", "B")], columns), path, [(2030, "Race"), (2030, "Qualifying")])
+    table = spark.read.schema(columns).parquet(path)
+    assert_same_rows(table.select("Season", "Session", "Driver").collect(), [(2030, "Race", "B"), *first[2:]])
+    assert kept <= set(table.inputFiles())
+
+
+def test_a_season_without_laps_gets_empty_reports(spark, small_folder):
+    t = load_tables(spark, small_folder)
+    out = _scratch()
+    old = os.path.join(out, "2030", "driver_scorecard")
+    io.write_csv(spark.createDataFrame([("A",)], "Driver string"), old)
+    emptied = LandedTables(t.feed.limit(0), t.calendar, t.track_types)
+    assert write_season_scorecards(spark, emptied, out, 2030).count() == 0
+    assert io.read_csv(spark, old, schemas.SCORECARD).count() == 0
+
+
 def test_a_rerun_replaces_the_output(spark, small_folder):
     files = [set(queries.race_lap_fetch(spark, small_folder).inputFiles()) for _ in range(2)]
     assert {os.path.dirname(f) for f in files[0]} == {os.path.dirname(f) for f in files[1]}
