@@ -28,10 +28,14 @@ def laps_without_number(feed: DataFrame) -> DataFrame:
 
 
 def _typed_laps(feed: DataFrame) -> DataFrame:
-    """Feed rows that belong to a lap, with native durations and whole numbers."""
+    """Feed rows that belong to a lap, with native durations and whole numbers.
+
+    All rows of a lap come to one task here, still narrow: the steps that
+    compare its versions need no further shuffle.
+    """
     typed = {name: duration_interval(name) for name in TIMES}
     typed |= {name: integral(name) for name in ("LapNumber", "TyreLife", "Stint", "Position")}
-    return feed.withColumns(typed).where(F.col("LapNumber").isNotNull())
+    return feed.withColumns(typed).where(F.col("LapNumber").isNotNull()).repartition(*LAP_KEY)
 
 
 def _null_last(name: str, value: Column) -> Column:
@@ -61,8 +65,7 @@ def lap_history(feed: DataFrame) -> DataFrame:
 
     A version is what landed at one moment, chosen among rows of that moment as
     in :func:`current_laps`. ``Changed`` tells versions that differ from the one
-    before from mere repeats. Repeats are merged before the shuffle, and each
-    lap's versions are put in order on their own.
+    before from mere repeats. Each lap's versions are put in order on their own.
     """
     one = F.min(F.struct(*[_null_last(c, F.col(c)) for c in VERSION_COLUMNS])).alias("v")
     versions = _typed_laps(feed).groupBy(*LAP_KEY, F.col("ReceivedAt").alias("ValidFrom")).agg(one)

@@ -125,3 +125,8 @@ def test_status_holds_for_more_than_half_of_the_laps(spark):
     for seconds in (1, 60, 3600):
         periods = W.track_status_periods(table, seconds).select("Status", F.unix_seconds("StartTime") - int(start.timestamp()), F.unix_seconds("EndTime") - int(start.timestamp()))
         assert sorted(map(tuple, periods.collect())) == [("1", 0, 10), ("4", 20, 110)]
+
+
+def test_history_shuffles_laps_once(spark, small_folder, capsys):
+    U.lap_history(load_tables(spark, small_folder).feed).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
