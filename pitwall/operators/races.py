@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import interval_seconds, rank_by
+from pitwall.functions.joins import stored_small
 from pitwall.operators.current import RACE_DRIVER, race_stints
 from pitwall.session import materialize
 
 RACE_KEY = ["Season", "RoundNumber", "RaceName"]
 #: Running orders that are compared one by one; beyond, whole ranges are counted.
 ORDER_RANGE = 2048
-#: Seconds of a race whose changes of track status are added up together.
-STATUS_RANGE = 60
+#: Seconds of a race whose laps are counted together to tell where a track status may change.
+STATUS_RANGE = 10
 
 
 def race_results(race_laps: DataFrame) -> DataFrame:
@@ -105,42 +106,41 @@ def race_overtakes(chart: DataFrame, size: int = ORDER_RANGE) -> DataFrame:
 def track_status_periods(race_laps: DataFrame, seconds: int = STATUS_RANGE) -> DataFrame:
     """When more than half of a race's laps under way reported each track status.
 
-    Every lap adds one at its start and takes it away at its end. The changes
-    are added up within short ranges of time, each starting from the total of
-    the ranges before it.
+    A status has a lead: the laps under way that report it less those that do
+    not. It holds while the lead is above zero. Laps that start and end are
+    first counted in short ranges of time. These counts bound the lead within a
+    range, so single laps are looked at only where it may cross zero.
     """
     laps = race_laps.where(F.col("LapStartDate").isNotNull() & F.col("LapTime").isNotNull() & F.col("TrackStatus").isNotNull()).select(
         *RACE_KEY, F.unix_micros("LapStartDate").alias("start"), F.unix_micros(F.col("LapStartDate") + F.col("LapTime")).alias("end"),
         F.array_distinct(F.filter(F.split("TrackStatus", ""), lambda c: c != "")).alias("statuses"),
     )
     ends = F.explode(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("step")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("step"))))
-    steps = laps.select(*RACE_KEY, "statuses", ends.alias("e")).select(*RACE_KEY, "statuses", "e.at", "e.step")
-    known = laps.select(*RACE_KEY, F.explode("statuses").alias("Status")).distinct()
-    # Every status of a race sees all its changes: those of the status itself, and those of all laps.
-    everyone = steps.groupBy(*RACE_KEY, "at").agg(F.sum("step").alias("all")).join(known, RACE_KEY).select(*RACE_KEY, "Status", "at", "all", F.lit(0).alias("own"))
-    those = (
-        steps.select(*RACE_KEY, "at", "step", F.explode("statuses").alias("Status"))
-        .groupBy(*RACE_KEY, "Status", "at").agg(F.sum("step").alias("own")).select(*RACE_KEY, "Status", "at", F.lit(0).alias("all"), "own")
-    )
+    steps = laps.select(*RACE_KEY, "statuses", ends.alias("e")).select(*RACE_KEY, "statuses", "e.at", "e.step", F.expr(f"e.at div {seconds * 1_000_000}").alias("range"))
     key = [*RACE_KEY, "Status"]
-    changes = materialize(
-        everyone.unionByName(those).groupBy(*key, "at").agg(F.sum("all").alias("all"), F.sum("own").alias("own"))
-        .withColumn("range", F.expr(f"at div {seconds * 1_000_000}")),
+    # Every lap counts once without a status, for all laps, and once for each of its own.
+    counts = materialize(
+        steps.select(*RACE_KEY, "range", "step", F.explode(F.concat(F.array(F.lit(None).cast("string")), "statuses")).alias("Status"))
+        .groupBy(*key, "range").agg(F.count_if(F.col("step") > 0).alias("starts"), F.count_if(F.col("step") < 0).alias("ends")),
         "track_status",
     )
+    own = counts.where(F.col("Status").isNotNull())
+    everyone = counts.where(F.col("Status").isNull()).select(*RACE_KEY, "range", F.col("starts").alias("all_starts"), F.col("ends").alias("all_ends"))
+    starts, finishes = F.coalesce("starts", F.lit(0)), F.coalesce("ends", F.lit(0))
     before = Window.partitionBy(*key).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    totals = changes.groupBy(*key, "range").agg(F.sum("all").alias("a"), F.sum("own").alias("o")).select(
-        *key, "range", F.coalesce(F.sum("a").over(before), F.lit(0)).alias("all_before"), F.coalesce(F.sum("o").over(before), F.lit(0)).alias("own_before")
-    )
+    open_ranges = (
+        everyone.join(own.select(*key).distinct(), RACE_KEY).join(own, [*key, "range"], "left")
+        .select(*key, "range", (starts + F.col("all_ends") - finishes).alias("up"), (F.col("all_starts") - starts + finishes).alias("down"))
+        .withColumn("lead", F.coalesce(F.sum(F.col("up") - F.col("down")).over(before), F.lit(0)))
+        .where("lead + up > 0 AND lead - down <= 0").select(*key, "range", "lead")
+    )
+    change = F.when(F.array_contains("statuses", F.col("Status")), F.col("step")).otherwise(-F.col("step"))
+    changes = steps.join(stored_small(open_ranges), [*RACE_KEY, "range"]).groupBy(*key, "range", "lead", "at").agg(F.sum(change).alias("change"))
     inside = Window.partitionBy(*key, "range").orderBy("at")
-    holds = 2 * (F.col("own_before") + F.sum("own").over(inside)) > F.col("all_before") + F.sum("all").over(inside)
-    states = changes.join(totals, [*key, "range"]).select(*key, "range", "at", holds.alias("holds"))
-    # Most changes leave a status as it is; few rows are left to compare over the whole race.
-    turns = states.withColumn("last", F.lag("holds").over(inside)).where(F.col("last").isNull() | (F.col("last") != F.col("holds")))
-    order = Window.partitionBy(*key).orderBy("at")
+    states = changes.withColumn("holds", F.col("lead") + F.sum("change").over(inside) > 0)
+    turns = states.withColumn("last", F.coalesce(F.lag("holds").over(inside), F.col("lead") > 0)).where("last != holds")
     return (
-        turns.withColumn("last", F.coalesce(F.lag("holds").over(order), F.lit(False))).where(F.col("last") != F.col("holds"))
-        .withColumn("until", F.lead("at").over(order)).where("holds")
+        turns.withColumn("until", F.lead("at").over(Window.partitionBy(*key).orderBy("at"))).where("holds")
         .select(*key, F.timestamp_micros("at").alias("StartTime"), F.timestamp_micros("until").alias("EndTime"))
     )
 

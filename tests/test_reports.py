@@ -127,6 +127,26 @@ def test_status_holds_for_more_than_half_of_the_laps(spark):
         assert sorted(map(tuple, periods.collect())) == [("1", 0, 10), ("4", 20, 110)]
 
 
+def test_status_is_looked_at_closely_only_where_it_may_change(spark, monkeypatch):
+    start, looked_at = datetime(2030, 3, 1, 14, tzinfo=UTC), []
+    monkeypatch.setattr(W, "stored_small", lambda df: looked_at.append(df.count()) or df)
+    laps = [(4 * d + 90 * n, 4 * d + 90 * n + 90, "4" if n == 20 else "1") for d in range(20) for n in range(40)]
+    rows = [(2030, 1, "R", start + timedelta(seconds=a), timedelta(seconds=b - a), s) for a, b, s in laps]
+    table = spark.createDataFrame(rows, "Season int, RoundNumber int, RaceName string, LapStartDate timestamp, LapTime interval day to second, TrackStatus string")
+    periods = W.track_status_periods(table).select("Status", F.unix_seconds("StartTime") - int(start.timestamp()), F.unix_seconds("EndTime") - int(start.timestamp()))
+    expected, since = [], {}
+    for at in sorted({t for a, b, _ in laps for t in (a, b)}):
+        now = [s for a, b, s in laps if a <= at < b]
+        for s in "14":
+            holds = 2 * now.count(s) > len(now)
+            if holds and s not in since:
+                since[s] = at
+            elif not holds and s in since:
+                expected.append((s, since.pop(s), at))
+    assert sorted(map(tuple, periods.collect())) == sorted(expected)
+    assert looked_at[0] < 60  # of 736 ranges of ten seconds, for two statuses
+
+
 def test_history_shuffles_laps_once(spark, small_folder, capsys):
     U.lap_history(load_tables(spark, small_folder).feed).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
