@@ -12,7 +12,8 @@ with the same rows, so it is idempotent.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from pitwall.plans.season import read_clean_table
 from pitwall.sources import files as io
 
 PARTITION_COLUMNS = ("Season", "Session")
+#: Files that a task may keep open while it writes a partitioned table.
+OPEN_FILES = 64
 
 
 def touched_slices(feed_rows: DataFrame) -> list[tuple[int, str]]:
@@ -60,6 +63,21 @@ def raw_slices(feed: DataFrame, calendar: DataFrame, slices: list[tuple[int, str
     return I.fetch_laps(feed.where(slice_filter(slices)), calendar)
 
 
+@contextmanager
+def unsorted_partitions(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write partitioned tables with one open file per partition, instead of holding and sorting their rows.
+
+    For tables of few partitions. With more than ``OPEN_FILES`` in a task Spark sorts the remaining rows.
+    """
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    spark.conf.set(key, OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def replace_slices(df: DataFrame, path: str, slices: Iterable[tuple[int, str]]) -> None:
     """Overwrite the stored partitions of ``slices`` with their rows in ``df``, or with none.
 
@@ -69,7 +87,8 @@ def replace_slices(df: DataFrame, path: str, slices: Iterable[tuple[int, str]])
     slices, written = list(slices), Observation()
     counts = [F.count_if(slice_filter([s], "Session")).alias(f"rows_{i}") for i, s in enumerate(slices)]
     writer = df.observe(written, *counts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*PARTITION_COLUMNS).parquet(path)
+    with unsorted_partitions(df.sparkSession):
+        writer.partitionBy(*PARTITION_COLUMNS).parquet(path)
     rows = written.get
     nothing = df.sparkSession.createDataFrame([], df.drop(*PARTITION_COLUMNS).schema)
     for i, (season, session) in enumerate(slices):

@@ -105,7 +105,8 @@ class IncrementalLapJob:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch (idempotent for a given batch id)."""
         own = f"{self.layout.landed}/batch={batch_id}"
-        batch.write.mode("overwrite").partitionBy("Season", "SessionName").parquet(own)
+        with refresh.unsorted_partitions(batch.sparkSession):
+            batch.write.mode("overwrite").partitionBy("Season", "SessionName").parquet(own)
         slices = refresh.touched_slices(self.spark.read.schema(schemas.FEED).parquet(own))
         if slices:
             with temporary_stages(self.spark):

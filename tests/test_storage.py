@@ -7,10 +7,11 @@ import tempfile
 from datetime import UTC, datetime
 from threading import Barrier, Thread
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pitwall import session
-from pitwall.plans import queries
+from pitwall.plans import queries, refresh
 from pitwall.plans.tolerant import tolerant_fetch
 from pitwall.sources import files as io
 from pitwall.sources.session_files import SESSION, read_session_files
@@ -130,3 +131,21 @@ def test_sound_files_give_the_whole_feed(spark):
     feed, files = read_session_files(spark, root)
     assert_same_rows(feed.drop("ReceivedAt").collect(), feed_rows(spark, rows).select(feed.drop("ReceivedAt").columns).collect())
     assert files.where("Error IS NOT NULL").count() == 0
+
+
+def test_slices_are_written_without_sorting_their_rows(spark, monkeypatch):
+    key, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    before = spark.conf.get(key)
+
+    def watched(writer, path, *args, **keywords):
+        seen.append(int(spark.conf.get(key)))
+        return write(writer, path, *args, **keywords)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    rows = [(i, 2030 + i % 2, name) for i in range(20) for name in ("Race", "Qualifying")]
+    path = os.path.join(_scratch(), "t")
+    df = spark.createDataFrame(rows, "n int, Season int, Session string").coalesce(1)
+    refresh.replace_slices(df, path, [(season, name) for season in (2030, 2031) for name in ("Race", "Qualifying")])
+    assert seen[0] >= 4
+    assert spark.conf.get(key) == before
+    assert sorted(map(tuple, spark.read.parquet(path).select("n", "Season", "Session").collect())) == sorted(rows)
