@@ -116,3 +116,9 @@ def test_best_label_ties_follow_priority_and_nulls_are_skipped(spark):
 def test_a_duration_followed_by_a_new_line_is_not_a_duration(spark):
     df = spark.createDataFrame([("00:01:30\n",), ("00:01:30.5\n",), ("0 days 00:01:30",)], "t string")
     assert [r[0] for r in df.select(duration_seconds("t")).collect()] == [None, None, 90.0]
+
+
+def test_durations_keep_every_microsecond(spark):
+    texts = [("00:00:00.000001", 1e-06), ("12 days 99:59:59.999999", 12 * 86400 + 99 * 3600 + 3599.999999), ("00:00:07.1", 7.1), ("99999999999999999999 days 00:00:01", None), ("1 days 1 days 00:00:01", None)]
+    df = spark.createDataFrame(texts, "t string, want double")
+    assert [r.s for r in df.select(duration_seconds("t").alias("s")).collect()] == [want for _, want in texts]
