@@ -1,23 +1,20 @@
 """Performance clusters: impute, standardise, k-means with restarts, score and name.
 
 Medians are exact and distributed (one small group per feature); means and
-population deviations are global aggregates. K-means runs on Spark ML, once
-per seed, on a cached, deterministically partitioned feature table; the best
-start is then polished with Lloyd steps expressed as DataFrame jobs until no
-driver changes group, so every driver ends nearest its own group's mean.
-Only cluster centres (k rows) ever reach the driver.
+population deviations are global aggregates. K-means holds the z-scores as a
+few matrices, one per partition, and moves the centres of all starts in one job
+per step. The best start goes on until its centres stay where they are, so
+every driver ends nearest its own group's mean. Only sums by start and group
+ever reach the driver.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,10 +34,10 @@ MAX_K = 4
 STARTS = 20
 FIRST_SEED = 42
 MAX_ITER = 100
-# Centre movement below which a start counts as converged; polishing finishes the job.
+# Centre movement below which a start counts as converged; the best start goes on.
 TOLERANCE = 1e-6
 # Rows of the feature table per k-means partition.
-FIT_ROWS_PER_PARTITION = 50_000
+FIT_ROWS_PER_PARTITION = 25_000
 
 
 def cluster_features(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -94,18 +91,56 @@ class Start:
     groups: int
 
 
-def _fit_table(z: DataFrame, partitions: int) -> DataFrame:
-    assembled = VectorAssembler(inputCols=Z_FEATURES, outputCol="features").transform(
-        z.select("Driver", *Z_FEATURES)
-    )
-    # Fixed partitioning and order so a seed always sees the same data layout.
+def _matrices(z: DataFrame, rows: int) -> RDD:
+    """The z-scores as one matrix per partition, dealt out and ordered so that a seed always sees the same data."""
+    dealt = z.repartition(max(1, -(-rows // FIT_ROWS_PER_PARTITION)), "Driver").sortWithinPartitions("Driver", *Z_FEATURES)
     return (
-        assembled.repartition(partitions, "Driver")
-        .sortWithinPartitions("Driver")
+        dealt.select(*Z_FEATURES).rdd
+        .mapPartitionsWithIndex(lambda i, part: [(i, np.array(list(part), dtype=float).reshape(-1, len(Z_FEATURES)))])
+        .filter(lambda numbered: len(numbered[1]) > 0)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
 
 
+def _draw(number: int, points: np.ndarray, centres: np.ndarray, seeds: Sequence[int]) -> list[tuple[float, np.ndarray]]:
+    """For every start one of ``points``, drawn by its squared distance to the start's centres, and its turn.
+
+    Of several matrices' points the one with the lowest turn is drawn.
+    """
+    drawn = []
+    for seed, own in zip(seeds, centres):
+        apart = np.min([((points - c) ** 2).sum(1) for c in own], axis=0) if len(own) else np.ones(len(points))
+        turns = np.random.default_rng([seed, len(own), number]).exponential(size=len(points)) / np.maximum(apart, 1e-300)
+        first = int(turns.argmin())
+        drawn.append((float(turns[first]), points[first]))
+    return drawn
+
+
+def _group_sums(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For every start and centre: the number of the points nearest to it, and their sums."""
+    sums = np.zeros((*centres.shape[:2], points.shape[1] + 1))
+    for i, own in enumerate(centres):
+        nearness = points @ own.T - (own**2).sum(1) / 2
+        nearest = nearness.argmax(1)
+        sums[i, :, 0] = np.bincount(nearest, minlength=len(own))
+        for j, column in enumerate(points.T, 1):
+            sums[i, :, j] = np.bincount(nearest, column, len(own))
+    return sums
+
+
+def _costs(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For every start: the sum of the points' squared distances to their nearest centres."""
+    return np.array([np.min([((points - c) ** 2).sum(1) for c in own], axis=0).sum() for own in centres])
+
+
+def _moved(matrices: RDD, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One Lloyd step of every start: the means of its groups and their sizes. A centre nearest to no driver stays."""
+    # Added in the order of the partitions, so reruns agree to the last digit.
+    sums = sum(matrices.map(lambda numbered: _group_sums(numbered[1], centres)).collect())
+    sizes = sums[:, :, :1]
+    return np.where(sizes > 0, sums[:, :, 1:] / np.maximum(sizes, 1), centres), sizes[:, :, 0]
+
+
 def kmeans_starts(
     z: DataFrame,
     k: int,
@@ -113,32 +148,39 @@ def kmeans_starts(
     first_seed: int = FIRST_SEED,
     max_iter: int = MAX_ITER,
     rows: int | None = None,
-    parallelism: int | None = None,
-) -> tuple[list[Start], list[list[float]] | None]:
-    """Fit k-means once per seed; return every start and the best start's centres.
+) -> tuple[list[Start], list[list[float]]]:
+    """Fit k-means once per seed; return every start and the best start's final centres.
 
-    The starts are independent Spark ML fits over one cached table, submitted
-    from driver threads (one per start by default) so their small jobs overlap.
+    A start begins with drivers drawn far apart (k-means++). All starts take
+    each step together, in one job, until they have converged.
     """
-    rows = z.count() if rows is None else rows
-    partitions = max(1, -(-rows // FIT_ROWS_PER_PARTITION))
-    table = _fit_table(z, partitions)
+    matrices = _matrices(z, z.count() if rows is None else rows)
+    seeds = [first_seed + i for i in range(starts)]
+    centres = np.zeros((starts, 0, len(Z_FEATURES)))
     try:
-        def fit(i: int):
-            model = KMeans(
-                k=k, seed=first_seed + i, maxIter=max_iter, tol=TOLERANCE, featuresCol="features"
-            ).fit(table)
-            sizes = [s for s in model.summary.clusterSizes if s > 0]
-            centres = [list(map(float, c)) for c in model.clusterCenters()]
-            return Start(i, first_seed + i, float(model.summary.trainingCost), len(sizes)), centres
-
-        with ThreadPoolExecutor(max_workers=max(1, parallelism or starts)) as pool:
-            fitted = list(pool.map(fit, range(starts)))
+        for _ in range(k):
+            drawn = matrices.map(lambda numbered, now=centres: _draw(*numbered, now, seeds)).collect()
+            chosen = [min(of_start, key=lambda d: d[0])[1] for of_start in zip(*drawn)]
+            centres = np.concatenate([centres, np.array(chosen)[:, None]], axis=1)
+        moving = np.arange(starts)
+        for _ in range(max_iter):
+            means, _ = _moved(matrices, centres[moving])
+            far = np.sqrt(((means - centres[moving]) ** 2).sum(2)).max(1) > TOLERANCE
+            centres[moving] = means
+            moving = moving[far]
+            if not len(moving):
+                break
+        _, sizes = _moved(matrices, centres)
+        costs = sum(matrices.map(lambda numbered: _costs(numbered[1], centres)).collect())
+        runs = [Start(i, seeds[i], float(costs[i]), int((sizes[i] > 0).sum())) for i in range(starts)]
+        best, seen = centres[[best_start(runs, k).start]], set()
+        # Ends when no driver changes group; drivers between two groups could else go back and forth.
+        while best.tobytes() not in seen:
+            seen.add(best.tobytes())
+            best, _ = _moved(matrices, best)
     finally:
-        table.unpersist()
-    runs = [s for s, _ in fitted]
-    best = best_start(runs, k)
-    return runs, fitted[best.start][1]
+        matrices.unpersist()
+    return runs, best[0].tolist()
 
 
 def best_start(runs: list[Start], k: int) -> Start:
@@ -156,36 +198,6 @@ def _nearest(centres: list[list[float]]) -> Column:
     return F.array_min(F.array(*cands))["i"]
 
 
-def _centres(assigned: DataFrame) -> tuple[list[list[float]], float]:
-    """Mean of every group, and the sum of squared distances to them."""
-    rows = (
-        assigned.groupBy("_g")
-        .agg(
-            *[F.avg(c).alias(c) for c in Z_FEATURES],
-            (F.count(F.lit(1)) * sum(F.var_pop(c) for c in Z_FEATURES)).alias("_cost"),
-        )
-        .orderBy("_g")
-        .collect()
-    )
-    return [[float(r[c]) for c in Z_FEATURES] for r in rows], sum(r["_cost"] for r in rows)
-
-
-def polish(z: DataFrame, centres: list[list[float]]) -> DataFrame:
-    """Lloyd steps from ``centres`` until no driver changes group or the cost stops falling; adds ``_g``."""
-    current = z.withColumn("_g", _nearest(centres)).persist(StorageLevel.MEMORY_AND_DISK)
-    cost = math.inf
-    while True:
-        means, now = _centres(current)
-        nxt = current.withColumn("_next", _nearest(means))
-        if now >= cost or nxt.where(F.col("_next") != F.col("_g")).isEmpty():
-            return current
-        cost = now
-        step = nxt.drop("_g").withColumnRenamed("_next", "_g").persist(StorageLevel.MEMORY_AND_DISK)
-        step.count()
-        current.unpersist()
-        current = step
-
-
 def name_groups(grouped: DataFrame, group_col: str, order_tie: str | None = None) -> DataFrame:
     """Score, order and name groups: one row per group.
 
@@ -242,7 +254,7 @@ def cluster_drivers(z: DataFrame, starts: int = STARTS, first_seed: int = FIRST_
     if k >= 2:
         runs, centres = kmeans_starts(z, k, starts=starts, first_seed=first_seed, rows=n)
         chosen = best_start(runs, k).start
-        grouped = polish(z, centres)
+        grouped = z.withColumn("_g", _nearest(centres))
     else:
         runs, chosen = [], None
         grouped = z.withColumn("_g", F.lit(0))

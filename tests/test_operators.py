@@ -205,3 +205,15 @@ def test_single_driver_is_one_elite_cluster(spark):
                                + ", ".join(f"{f} double" for f in K.FEATURES + K.Z_FEATURES))
     got = K.cluster_drivers(df).assignments.collect()
     assert [(r.ClusterId, r.ClusterLabel) for r in got] == [(0, "Elite All-Rounders")]
+
+
+def test_all_kmeans_starts_share_their_jobs(spark):
+    points = [(f"D{i:03d}", *[math.sin(i * 7.3 + j) + (i % 4) * (j + 1) for j in range(4)]) for i in range(200)]
+    z = spark.createDataFrame(points, ["Driver", *K.Z_FEATURES]).localCheckpoint()
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup(None))
+    runs, centres = K.kmeans_starts(z, 4)
+    assert len(set(tracker.getJobIdsForGroup(None)) - before) < 100
+    assert [r.seed for r in runs] == list(range(42, 62)) and len(centres) == 4
+    again, same = K.kmeans_starts(z, 4)
+    assert (again, same) == (runs, centres)
