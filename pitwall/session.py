@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+#: Compressed bytes that a task reads of a shuffle. Sorted laps take some twenty times as much memory.
+TASK_BYTES = 8 << 20
+#: Bytes of a table that repeated steps may each collect and send to all executors, for a join.
+BROADCAST_BYTES = 1 << 20
 # Stage folders made inside the innermost ``temporary_stages`` block of the current thread.
 _OPEN_BLOCK: ContextVar[list[str] | None] = ContextVar("open_block", default=None)
 
@@ -54,10 +58,35 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     made = _OPEN_BLOCK.get()
     if made is not None:
         made.append(path)
-    df.write.parquet(path)
+    with small_tasks(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def _at_most(spark: SparkSession, key: str, size: int) -> Iterator[None]:
+    """Lower a size in bytes among the session's settings; one that is smaller already, or -1 for none, stays."""
+    before = spark.conf.get(key)
+    if before.startswith("-") or spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(before) <= size:
+        yield
+        return
+    spark.conf.set(key, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark join shuffled partitions only up to ``TASK_BYTES``, so a task's memory does not grow with the table."""
+    return _at_most(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", TASK_BYTES)
+
+
+def small_broadcasts(spark: SparkSession) -> AbstractContextManager[None]:
+    """Shuffle tables above ``BROADCAST_BYTES`` for joins instead of collecting them on the driver node."""
+    return _at_most(spark, "spark.sql.autoBroadcastJoinThreshold", BROADCAST_BYTES)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run of job ``name`` below the shared root."""
     return f"{shared_root(spark)}/pitwall/{name}/{uuid.uuid4().hex}"
@@ -109,7 +138,8 @@ def stored_result(*order: str) -> Callable[[Callable[..., DataFrame]], Callable[
 
 def _stored(df: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     path = run_folder(df.sparkSession, f"results/{name}")
-    df.write.parquet(path)
+    with small_tasks(df.sparkSession):
+        df.write.parquet(path)
     result = df.sparkSession.read.schema(df.schema).parquet(path)
     keys = [F.desc(c[1:]) if c.startswith("-") else F.asc_nulls_last(c) for c in order]
     return result.orderBy(*keys) if keys else result

@@ -11,6 +11,7 @@ from pitwall.operators import clean as C
 from pitwall.operators import cluster as K
 from pitwall.operators import ingest as I
 from pitwall.operators import metrics as M
+from pitwall.session import small_broadcasts, small_tasks
 
 
 def _t(sec: float | None) -> str | None:
@@ -217,3 +218,17 @@ def test_all_kmeans_starts_share_their_jobs(spark):
     assert [r.seed for r in runs] == list(range(42, 62)) and len(centres) == 4
     again, same = K.kmeans_starts(z, 4)
     assert (again, same) == (runs, centres)
+
+
+def test_sizes_are_lowered_for_a_while_and_never_raised(spark):
+    for key, lowered, size in (
+        ("spark.sql.adaptive.advisoryPartitionSizeInBytes", small_tasks, 8 << 20), ("spark.sql.autoBroadcastJoinThreshold", small_broadcasts, 1 << 20),
+    ):
+        before = spark.conf.get(key)
+        with lowered(spark):
+            assert spark.conf.get(key) == str(size)
+        assert spark.conf.get(key) == before
+        spark.conf.set(key, "64k")
+        with lowered(spark):
+            assert spark.conf.get(key) == "64k"
+        spark.conf.set(key, before)
