@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.session import materialize
+from pitwall.session import materialize, small_broadcasts
 
 RACE = ["Season", "RoundNumber"]
 #: Places of a race that are added up together.
@@ -76,8 +76,14 @@ def driver_race_rating(results: DataFrame, tolerance: float = 1e-11) -> DataFram
     value is the mix of the latest results whose changes cancel out best
     (Anderson's acceleration); only the products of the changes, a matrix of
     ``MEMORY`` rows, come to the driver node. Ends when no value changes by more
-    than ``tolerance``.
+    than ``tolerance``. Tables of many drivers are shuffled in each step, as
+    sending them to all executors would bring them to the driver node every time.
     """
+    with small_broadcasts(results.sparkSession):
+        return _rated(results, tolerance)
+
+
+def _rated(results: DataFrame, tolerance: float) -> DataFrame:
     place = F.expr(f"(Place - 1) div {PLACE_RANGE}").alias("range")
     entries = materialize(results.where(F.col("Place").isNotNull()).select(*RACE, place, "Place", "Driver"), "rating")
     none = F.array().cast("array<double>")
