@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 #: Compressed bytes that a task reads of a shuffle. Sorted laps take some twenty times as much memory.
 TASK_BYTES = 8 << 20
+#: Bytecode of the largest method that the JVM compiles; it interprets longer ones, some ten times slower.
+COMPILED_BYTES = 8000
 #: Bytes of a table that repeated steps may each collect and send to all executors, for a join.
 BROADCAST_BYTES = 1 << 20
 # Stage folders made inside the innermost ``temporary_stages`` block of the current thread.
@@ -58,7 +60,7 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     made = _OPEN_BLOCK.get()
     if made is not None:
         made.append(path)
-    with small_tasks(spark):
+    with large_writes(spark):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -82,6 +84,18 @@ def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     return _at_most(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", TASK_BYTES)
 
 
+def compiled_stages(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark run a stage operator by operator where its generated code is too long for the JVM to compile."""
+    return _at_most(spark, "spark.sql.codegen.hugeMethodLimit", COMPILED_BYTES)
+
+
+@contextmanager
+def large_writes(spark: SparkSession) -> Iterator[None]:
+    """The settings under which tables of any size are stored."""
+    with small_tasks(spark), compiled_stages(spark):
+        yield
+
+
 def small_broadcasts(spark: SparkSession) -> AbstractContextManager[None]:
     """Shuffle tables above ``BROADCAST_BYTES`` for joins instead of collecting them on the driver node."""
     return _at_most(spark, "spark.sql.autoBroadcastJoinThreshold", BROADCAST_BYTES)
@@ -138,7 +152,7 @@ def stored_result(*order: str) -> Callable[[Callable[..., DataFrame]], Callable[
 
 def _stored(df: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     path = run_folder(df.sparkSession, f"results/{name}")
-    with small_tasks(df.sparkSession):
+    with large_writes(df.sparkSession):
         df.write.parquet(path)
     result = df.sparkSession.read.schema(df.schema).parquet(path)
     keys = [F.desc(c[1:]) if c.startswith("-") else F.asc_nulls_last(c) for c in order]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.session import small_tasks
+from pitwall.session import large_writes
 
 #: Rows of a CSV file, unless a single file is asked for.
 ROWS_PER_FILE = 1_000_000
@@ -49,7 +49,8 @@ def write_csv(
         out = df.orderBy(*order) if order else df
     # An empty text field is written as nothing, so it reads back as NULL.
     writer = out.write.mode("overwrite").options(**_CSV_OPTIONS).option("emptyValue", "")
-    writer.option("maxRecordsPerFile", 0 if single_file else ROWS_PER_FILE).csv(path)
+    with large_writes(df.sparkSession):
+        writer.option("maxRecordsPerFile", 0 if single_file else ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -76,7 +77,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    with small_tasks(df.sparkSession):
+    with large_writes(df.sparkSession):
         writer.parquet(path)
 
 

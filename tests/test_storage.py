@@ -149,3 +149,18 @@ def test_slices_are_written_without_sorting_their_rows(spark, monkeypatch):
     assert seen[0] >= 4
     assert spark.conf.get(key) == before
     assert sorted(map(tuple, spark.read.parquet(path).select("n", "Season", "Session").collect())) == sorted(rows)
+
+
+def test_stages_too_long_for_the_compiler_are_not_run_as_one_method(spark, monkeypatch):
+    key, seen, write = "spark.sql.codegen.hugeMethodLimit", [], DataFrameWriter.parquet
+    before = spark.conf.get(key)
+
+    def watched(writer, path, *args, **keywords):
+        seen.append(int(spark.conf.get(key)))
+        return write(writer, path, *args, **keywords)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    assert session.materialize(spark.range(7)).count() == 7
+    io.write_parquet(spark.range(7), os.path.join(_scratch(), "t"))
+    assert len(seen) == 2 and max(seen) <= 8000  # the JVM interprets longer methods
+    assert spark.conf.get(key) == before
