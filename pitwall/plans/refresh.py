@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pitwall.operators import clean as C
 from pitwall.operators import ingest as I
 from pitwall.plans.season import read_clean_table
-from pitwall.session import large_writes
+from pitwall.session import large_writes, many_partitions
 from pitwall.sources import files as io
 
 PARTITION_COLUMNS = ("Season", "Session")
@@ -88,7 +88,7 @@ def replace_slices(df: DataFrame, path: str, slices: Iterable[tuple[int, str]])
     slices, written = list(slices), Observation()
     counts = [F.count_if(slice_filter([s], "Session")).alias(f"rows_{i}") for i, s in enumerate(slices)]
     writer = df.observe(written, *counts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    with unsorted_partitions(df.sparkSession), large_writes(df.sparkSession):
+    with unsorted_partitions(df.sparkSession), large_writes(df.sparkSession), many_partitions(df.sparkSession):
         writer.partitionBy(*PARTITION_COLUMNS).parquet(path)
     rows = written.get
     nothing = df.sparkSession.createDataFrame([], df.drop(*PARTITION_COLUMNS).schema)

@@ -22,7 +22,7 @@ from pitwall.operators import cluster as K
 from pitwall.operators import ingest as I
 from pitwall.operators import metrics as M
 from pitwall.operators import report as R
-from pitwall.session import materialize
+from pitwall.session import materialize, many_partitions
 from pitwall.sources import LandedTables, load_tables
 from pitwall.sources import files as io
 
@@ -85,7 +85,9 @@ class SeasonJob:
     @cached_property
     def clean(self) -> DataFrame:
         """The clean lap table, stored once for the jobs that read it several times."""
-        return self._keep(self.clean_rows)
+        rows = self.clean_rows
+        with many_partitions(rows.sparkSession):
+            return self._keep(rows)
 
     @property
     def clean_rows(self) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 #: Compressed bytes that a task reads of a shuffle. Sorted laps take some twenty times as much memory.
 TASK_BYTES = 8 << 20
+#: Parts of a shuffle before small ones are joined: enough for 8 GB of compressed laps in tasks of ``TASK_BYTES``.
+SHUFFLE_PARTITIONS = 1000
 #: Bytecode of the largest method that the JVM compiles; it interprets longer ones, some ten times slower.
 COMPILED_BYTES = 8000
 #: Bytes of a table that repeated steps may each collect and send to all executors, for a join.
@@ -84,6 +86,21 @@ def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     return _at_most(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", TASK_BYTES)
 
 
+@contextmanager
+def many_partitions(spark: SparkSession) -> Iterator[None]:
+    """Shuffle into at least ``SHUFFLE_PARTITIONS`` parts; Spark joins small ones, but does not split large ones for a window."""
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, max(SHUFFLE_PARTITIONS, int(before or spark.conf.get("spark.sql.shuffle.partitions"))))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def compiled_stages(spark: SparkSession) -> AbstractContextManager[None]:
     """Let Spark run a stage operator by operator where its generated code is too long for the JVM to compile."""
     return _at_most(spark, "spark.sql.codegen.hugeMethodLimit", COMPILED_BYTES)

@@ -10,12 +10,13 @@ value written by another tool as ``3.0`` still reads as 3.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.session import large_writes
+from pitwall.session import large_writes, many_partitions
 
 #: Rows of a CSV file, unless a single file is asked for.
 ROWS_PER_FILE = 1_000_000
@@ -77,7 +78,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    with large_writes(df.sparkSession):
+    with large_writes(df.sparkSession), many_partitions(df.sparkSession) if partition_by else nullcontext():
         writer.parquet(path)
 
 

@@ -7,7 +7,7 @@ import tempfile
 from datetime import UTC, datetime
 from threading import Barrier, Thread
 
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from pitwall import session
@@ -164,3 +164,21 @@ def test_stages_too_long_for_the_compiler_are_not_run_as_one_method(spark, monke
     io.write_parquet(spark.range(7), os.path.join(_scratch(), "t"))
     assert len(seen) == 2 and max(seen) <= 8000  # the JVM interprets longer methods
     assert spark.conf.get(key) == before
+
+
+def test_windows_of_stored_slices_are_dealt_over_more_tasks_than_the_session_asks_for(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_BYTES", 64 << 10)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    laps = spark.range(200_000).select(
+        F.lit(2031).alias("Season"), F.lit("Race").alias("Session"), (F.col("id") % 5000).alias("Driver"), F.xxhash64("id").alias("n")
+    )
+    counted = laps.withColumn("Lap", F.row_number().over(Window.partitionBy("Driver").orderBy("n")))
+    path = os.path.join(_scratch(), "t")
+    try:
+        refresh.replace_slices(counted, path, [(2031, "Race")])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(io.data_files(spark, path, "parquet")) > 2
+    assert spark.read.parquet(path).where("Lap = 40").count() == 5000
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
