@@ -14,22 +14,20 @@ from pyspark.sql import functions as F
 
 # Optional "D days " prefix, then HH:MM:SS, then an optional 1-6 digit fraction.
 DURATION_PATTERN = r"^(?:\d+ days )?\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?\z"
-_DAYS = " days "
 
 
 def _micros(c: Column) -> Column:
     """Microseconds of a duration text; NULL for NULL, empty, ``NaT`` or any other form.
 
     One regular-expression match validates the whole text; the fields are
-    then cut at fixed distances from where the clock part begins, which is
-    cheaper than one regular-expression extraction, or one split, per field.
+    then cut at fixed places of the clock part, which is cheaper than one
+    regular-expression extraction, or one split, per field.
     """
-    days_end = F.instr(c, _DAYS)
-    clock = F.when(days_end > 0, days_end + len(_DAYS)).otherwise(1)
-    days = F.when(days_end > 0, F.substring(c, 1, days_end - 1).try_cast("bigint")).otherwise(F.lit(0).cast("bigint"))
-    minutes = F.substring(c, clock, 2).cast("int") * 60 + F.substring(c, clock + 3, 2).cast("int")
+    clock = F.substring_index(c, " ", -1)
+    days = F.when(c.contains(" "), F.substring_index(c, " ", 1).try_cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    minutes = F.substring(clock, 1, 2).cast("int") * 60 + F.substring(clock, 4, 2).cast("int")
     # At most eight digits: the nearest whole number is the exact one.
-    micros = F.rint(F.substring(c, clock + 6, 9).cast("double") * 1e6).cast("bigint")
+    micros = F.rint(F.substring(clock, 7, 9).cast("double") * 1e6).cast("bigint")
     total = F.try_add(F.try_multiply(days, F.lit(86_400_000_000)), minutes * F.lit(60_000_000).cast("bigint") + micros)
     return F.when(c.rlike(DURATION_PATTERN), total)
 

@@ -16,6 +16,7 @@ from pitwall import schemas
 from pitwall.functions import duration_seconds, exact_quantile, integral
 from pitwall.functions.joins import stored_small
 from pitwall.operators.ingest import RACE, championship_schedule
+from pitwall.session import materialize
 
 CUTOFF_QUANTILE = 0.99
 APPROX_ACCURACY = 10_000
@@ -35,9 +36,9 @@ _TIME_COLUMNS = {
 
 
 def with_seconds(raw: DataFrame, sectors: bool = True) -> DataFrame:
-    """Add LapTimeSec (and the three sector seconds) parsed from the duration texts."""
+    """Add LapTimeSec (and the three sector seconds) parsed from the duration texts, unless ``raw`` has it already."""
     cols = _TIME_COLUMNS if sectors else {"LapTimeSec": "LapTime"}
-    return raw.withColumns({out: duration_seconds(src) for out, src in cols.items()})
+    return raw.withColumns({out: duration_seconds(src) for out, src in cols.items() if out not in raw.columns})
 
 
 def lap_seconds(feed: DataFrame) -> DataFrame:
@@ -58,6 +59,16 @@ def accurate_timed(raw_sec: DataFrame) -> DataFrame:
     return raw_sec.where(accurate & F.col("LapTimeSec").isNotNull())
 
 
+def stored_accurate(raw_sec: DataFrame) -> DataFrame:
+    """:func:`accurate_timed` laps for the clean table, stored once with their times in seconds only.
+
+    Cutoffs, session minima and stints each read these laps; reading and
+    converting the duration texts would take most of each step's time.
+    """
+    unused = [*_TIME_COLUMNS.values(), "IsAccurate", "Location", "Country"]
+    return materialize(accurate_timed(raw_sec).drop(*unused), "accurate")
+
+
 def outlier_cutoffs(accurate: DataFrame, q: float = CUTOFF_QUANTILE) -> DataFrame:
     """Exact ``q`` quantile of lap seconds per Season and Session, with its row count."""
     return exact_quantile(
@@ -171,7 +182,8 @@ def clean_laps(
     approximate: bool = False,
 ) -> DataFrame:
     """The 18-column clean lap table from raw race and qualifying laps."""
-    validated = validate(with_seconds(raw), q, approximate)
+    accurate = stored_accurate(with_seconds(raw))
+    validated = below_cutoff(accurate, approx_outlier_cutoffs(accurate, q) if approximate else outlier_cutoffs(accurate, q))
     laps = with_normalized_pace(with_lap_in_stint(validated), baseline=validated)
     return with_track_type(laps, track_types).select(*schemas.names(schemas.CLEAN_LAPS))
 

@@ -61,17 +61,20 @@ def fetch_laps(
     calendar: DataFrame,
     sessions: Sequence[str] = SESSION_TYPES,
     ratio: float = QUICK_RATIO,
+    seconds: bool = False,
 ) -> DataFrame:
     """Raw lap table: championship laps of ``sessions``, quick laps only, tagged.
 
     One output row per kept feed row; repeated rows stay. RaceName and Circuit
     both carry the event name; Location and Country come from the calendar.
+    With ``seconds`` the lap times that quick laps are found by stay as LapTimeSec.
     """
-    return fetch_numbered_laps(feed, calendar, sessions, ratio).drop("RoundNumber")
+    laps = fetch_numbered_laps(feed, calendar, sessions, ratio, seconds)
+    return laps.drop("RoundNumber")
 
 
 def fetch_numbered_laps(
-    feed: DataFrame, calendar: DataFrame, sessions: Sequence[str] = SESSION_TYPES, ratio: float = QUICK_RATIO
+    feed: DataFrame, calendar: DataFrame, sessions: Sequence[str] = SESSION_TYPES, ratio: float = QUICK_RATIO, seconds: bool = False
 ) -> DataFrame:
     """The raw lap table with the number of each lap's round."""
     schedule = stored_small(championship_schedule(calendar))
@@ -105,6 +108,7 @@ def fetch_numbered_laps(
         "Country",
         F.col("SessionName").alias("Session"),
         "RoundNumber",
+        *([F.col("_sec").alias("LapTimeSec")] if seconds else []),
     )
 
 

@@ -54,7 +54,7 @@ class SeasonJob:
     @cached_property
     def raw_seconds(self) -> DataFrame:
         """Raw race and qualifying laps (quick laps, tagged) with their times in seconds, stored once."""
-        return self._keep(C.with_seconds(I.fetch_laps(self.tables.feed, self.tables.calendar, ratio=self.ratio)))
+        return self._keep(C.with_seconds(I.fetch_laps(self.tables.feed, self.tables.calendar, ratio=self.ratio, seconds=True)))
 
     @property
     def raw(self) -> DataFrame:
@@ -195,6 +195,7 @@ def run_season_report(
             io.read_parquet(spark, paths["raw_qualifying_laps"], schemas.RAW_LAPS)
         )
     )
+    job.accurate = C.stored_accurate(job.raw_seconds)
     io.write_parquet(
         C.validation_audit(job.raw, job.cutoff_quantile, validated=job.validated),
         f"{root}/_reports/validation_audit",
