@@ -72,7 +72,10 @@ class SeasonJob:
     # Clean -----------------------------------------------------------------
     @cached_property
     def accurate(self) -> DataFrame:
-        return C.accurate_timed(self.raw_seconds)
+        """Accurate, timed laps. A job that has no use for the raw laps stores these alone."""
+        if not self.store or "raw_seconds" in vars(self):
+            return C.accurate_timed(self.raw_seconds)
+        return C.stored_accurate(C.with_seconds(I.fetch_laps(self.tables.feed, self.tables.calendar, ratio=self.ratio, seconds=True)))
 
     @cached_property
     def cutoffs(self) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pitwall import schemas
 from pitwall.operators import clean as C
 from pitwall.operators import cluster as K
+from pitwall.operators import ingest as I
 from pitwall.operators import metrics as M
 from pitwall.plans import queries, refresh
 from pitwall.plans.season import SeasonJob, read_clean_table, write_season_scorecards
@@ -227,3 +228,15 @@ def test_reports_without_reference_sql_have_their_columns_and_keys(spark, small_
         assert rows > 0, name
         if key:
             assert df.select(*key).distinct().count() == rows, name
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_clean_steps_read_stored_seconds_instead_of_duration_texts(spark, small_folder):
+    job = SeasonJob.from_folder(spark, small_folder)
+    streamed = C.clean_laps(I.fetch_laps(job.tables.feed, job.tables.calendar), job.tables.track_types)
+    for laps in (job.validated, job.clean_rows, streamed):
+        assert "LapTime#" not in _plan(laps) and "RLIKE" not in _plan(laps)
+    assert_same_rows(streamed.collect(), job.clean_rows.collect())
