@@ -372,7 +372,7 @@ def session_driver_pace(base: DataFrame) -> DataFrame:
 def season_driver_summary(base: DataFrame) -> DataFrame:
     """Core driver metrics per season, ranked among that season's drivers."""
     by = ["Season"]
-    profile = driver_profile(base, by)
+    profile = materialize(driver_profile(base, by), "profile")
     pace = driver_pace(base, by, profile)
     consistency = driver_consistency(profile, by)
     split = session_pace_split(profile, by).select(*by, "Driver", "RaceMinusQualiDelta")

@@ -240,3 +240,8 @@ def test_clean_steps_read_stored_seconds_instead_of_duration_texts(spark, small_
     for laps in (job.validated, job.clean_rows, streamed):
         assert "LapTime#" not in _plan(laps) and "RLIKE" not in _plan(laps)
     assert_same_rows(streamed.collect(), job.clean_rows.collect())
+
+
+def test_season_summary_adds_up_a_drivers_laps_once(spark, small_folder):
+    summary = M.season_driver_summary(SeasonJob.from_folder(spark, small_folder).base)
+    assert "avg(" not in _plan(summary)
