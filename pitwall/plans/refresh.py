@@ -55,7 +55,7 @@ def clean_slices(
 ) -> DataFrame:
     """Clean laps of the given slices, recomputed from every feed row of those slices."""
     rows = feed.where(slice_filter(slices))
-    raw = I.fetch_laps(rows, calendar)
+    raw = I.fetch_laps(rows, calendar, seconds=True)
     return C.clean_laps(raw, track_types)
 
 
@@ -137,7 +137,7 @@ def session_upsert(
     Returns the stored table after the refresh.
     """
     early, late = split_landed(feed, cutoff)
-    first = C.clean_laps(I.fetch_laps(early, calendar), track_types)
+    first = C.clean_laps(I.fetch_laps(early, calendar, seconds=True), track_types)
     io.write_parquet(first, path, partition_by=PARTITION_COLUMNS)
     refresh_clean_table(spark, feed, late, calendar, track_types, path)
     return read_clean_table(spark, path)

@@ -32,7 +32,7 @@ from pitwall.operators import clean as C
 from pitwall.operators import metrics as M
 from pitwall.plans import refresh
 from pitwall.plans.season import read_clean_table
-from pitwall.session import temporary_stages
+from pitwall.session import many_partitions, temporary_stages
 from pitwall.sources import files as io
 
 SESSION_FASTEST = (
@@ -131,7 +131,8 @@ class IncrementalLapJob:
                 refresh.replace_slices(sums, self.layout.pace_sums, slices)
                 stored = self.spark.read.schema(sums.schema).parquet(self.layout.pace_sums)
                 total = stored.groupBy("Driver", "Team").agg(F.sum("PaceSum").alias("PaceSum"), F.sum("Laps").alias("Laps"))
-                io.write_parquet(M.pace_from_sums(total), self.layout.driver_pace)
+                with many_partitions(self.spark):  # drivers and teams grow with the laps
+                    io.write_parquet(M.pace_from_sums(total), self.layout.driver_pace)
 
     def run(self, path: str, files_per_batch: int | None = None) -> None:
         """Process every feed file available at ``path`` now, then stop (resumable)."""
